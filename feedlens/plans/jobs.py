@@ -7,15 +7,27 @@ Calendar fields are taken in UTC.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedlens.functions import coordinates_problem, valid_coordinates
+from feedlens.operators import quality as Q
+from feedlens.operators import text as TX
 from feedlens.operators.cleaning import clean_geo as _clean_geo
 from feedlens.operators.cleaning import clean_posts as _clean_posts
 from feedlens.operators.cleaning import clean_users as _clean_users
+from feedlens.operators.cleaning import clean_post_columns, distinct_records, record_columns
+from feedlens.operators.joins import with_geo
+from feedlens.operators.sampling import bernoulli_by_content, sample_by_key
+from feedlens.operators.sessions import sessionize
+from feedlens.plans import delivery as D
 from feedlens.plans import reports as R
-from feedlens.schemas import GEO, POSTS, USERS
+from feedlens.plans.views import register_views
+from feedlens.schemas import ENTITIES, GEO, LANDED_TABLES, POSTS, RAW_KEY, USERS
 from feedlens.session import use_utc
-from feedlens.sources.tables import read_landed
+from feedlens.sources.tables import read_landed, read_stream_records, read_topic_messages
 
 
 def cleaned(spark: SparkSession, root: str, entity: str) -> DataFrame:
@@ -176,3 +188,124 @@ def account_age_at_post(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_median_followers_by_age_group(spark: SparkSession, root: str) -> DataFrame:
     return R.approx_median_followers_by_age_group(*_pu(spark, root))
+
+
+# Data quality of the landed records
+
+def raw_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    parts = [Q.column_profile(read_landed(spark, root, e), LANDED_TABLES[e]) for e in ENTITIES]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def duplicate_summary(spark: SparkSession, root: str) -> DataFrame:
+    parts = [Q.duplicate_summary(read_landed(spark, root, e), LANDED_TABLES[e], RAW_KEY[e])
+             for e in ENTITIES]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def conflicting_key_versions(spark: SparkSession, root: str) -> DataFrame:
+    parts = [Q.conflicting_versions(read_landed(spark, root, e), LANDED_TABLES[e], RAW_KEY[e])
+             for e in ENTITIES]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
+    keys = {f"in_{e}": read_landed(spark, root, e).select(F.col(RAW_KEY[e]).alias("ind"))
+            for e in ENTITIES}
+    return Q.orphan_keys(keys)
+
+
+def follower_count_unparsed(spark: SparkSession, root: str) -> DataFrame:
+    return Q.unparsed_follower_counts(read_landed(spark, root, POSTS))
+
+
+def unparseable_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    return Q.unparsed_times(read_landed(spark, root, GEO), "timestamp", LANDED_TABLES[GEO]) \
+        .unionByName(Q.unparsed_times(read_landed(spark, root, USERS), "date_joined",
+                                      LANDED_TABLES[USERS]))
+
+
+def invalid_coordinates(spark: SparkSession, root: str) -> DataFrame:
+    geo = cleaned(spark, root, GEO)
+    problem = coordinates_problem("coordinates")
+    return geo.select("ind", "country", "coordinates", problem.alias("problem")) \
+        .where(F.col("problem").isNotNull())
+
+
+def geo_grid_density(spark: SparkSession, root: str) -> DataFrame:
+    geo = cleaned(spark, root, GEO).where(valid_coordinates("coordinates"))
+    lat, lon = F.col("coordinates")[0], F.col("coordinates")[1]
+    return (geo.groupBy((F.floor(lat / 10) * 10).cast("int").alias("cell_lat"),
+                        (F.floor(lon / 10) * 10).cast("int").alias("cell_lon"))
+            .agg(F.count(F.lit(1)).alias("geo_count"),
+                 F.count_distinct("country").alias("country_count")))
+
+
+# Deliveries on streams and topics
+
+def stream_redeliveries(spark: SparkSession, root: str) -> DataFrame:
+    return D.stream_redeliveries(read_stream_records(spark, root))
+
+
+def stream_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return D.stream_arrival_lag(read_stream_records(spark, root))
+
+
+def topic_message_resends(spark: SparkSession, root: str) -> DataFrame:
+    return D.topic_message_resends(read_topic_messages(spark, root))
+
+
+def stream_payload_validation(spark: SparkSession, root: str) -> DataFrame:
+    return D.stream_payload_validation(read_stream_records(spark, root))
+
+
+def stream_quarantine_malformed(spark: SparkSession, root: str) -> DataFrame:
+    return D.quarantined_rows(read_stream_records(spark, root))
+
+
+# Tags, texts, sessions and samples
+
+def tag_frequency_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return TX.tag_frequency(cleaned(spark, root, POSTS))
+
+
+def tag_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    return TX.tag_pairs(cleaned(spark, root, POSTS))
+
+
+def repost_groups(spark: SparkSession, root: str) -> DataFrame:
+    return TX.repost_groups(cleaned(spark, root, POSTS))
+
+
+def poster_sessions(spark: SparkSession, root: str) -> DataFrame:
+    posts, geo = _pg(spark, root)
+    rows = with_geo(posts.select("ind", "poster_name"), geo.select("ind", "timestamp"))
+    return sessionize(rows, "poster_name", "timestamp", gap_seconds=30 * 60)
+
+
+def sample_aligned(spark: SparkSession, root: str, fraction: float = 0.1,
+                   seed: int = 100) -> DataFrame:
+    parts = []
+    for e in ENTITIES:
+        raw = read_landed(spark, root, e).select(F.col(RAW_KEY[e]).alias("ind"))
+        parts.append(sample_by_key(raw, "ind", fraction, seed)
+                     .groupBy("ind").agg(F.count(F.lit(1)).alias("rows"))
+                     .select(F.lit(e).alias("entity"), "ind", "rows"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def stratified_sample_by_category(spark: SparkSession, root: str, fraction: float = 0.05,
+                                  seed: int = 7) -> DataFrame:
+    use_utc(spark)
+    records = distinct_records(read_landed(spark, root, POSTS), POSTS)
+    kept = bernoulli_by_content(records, record_columns(POSTS), fraction, seed)
+    return clean_post_columns(kept)
+
+
+def sql_over_views(spark: SparkSession, root: str,
+                   statement: str = "SELECT category, COUNT(*) AS n FROM pin GROUP BY category"
+                   ) -> DataFrame:
+    posts, geo, users = _pgu(spark, root)
+    register_views(posts, geo, users)
+    return spark.sql(statement)
