@@ -25,9 +25,20 @@ from feedlens.operators.sessions import sessionize
 from feedlens.plans import delivery as D
 from feedlens.plans import reports as R
 from feedlens.plans.views import register_views
-from feedlens.schemas import ENTITIES, GEO, LANDED_TABLES, POSTS, RAW_KEY, USERS
-from feedlens.session import use_utc
+from feedlens.schemas import (
+    ENTITIES,
+    GEO,
+    LANDED_TABLES,
+    POSTS,
+    RAW_KEY,
+    STREAM_NAMES,
+    TOPIC_NAMES,
+    USERS,
+)
+from feedlens.session import run_folder, use_utc
+from feedlens.sources.encoding import to_keyed_records, to_topic_records
 from feedlens.sources.tables import read_landed, read_stream_records, read_topic_messages
+from feedlens.sources.topics import land_records, unwrap_messages
 
 
 def cleaned(spark: SparkSession, root: str, entity: str) -> DataFrame:
@@ -309,3 +320,31 @@ def sql_over_views(spark: SparkSession, root: str,
     posts, geo, users = _pgu(spark, root)
     register_views(posts, geo, users)
     return spark.sql(statement)
+
+
+# Producer formats and landing
+
+def encode_topic_records(spark: SparkSession, root: str,
+                         topic: str = TOPIC_NAMES[POSTS]) -> DataFrame:
+    raw = read_landed(spark, root, POSTS)
+    return to_topic_records(raw, topic, record_columns(POSTS))
+
+
+def encode_keyed_records(spark: SparkSession, root: str,
+                         stream: str = STREAM_NAMES[GEO]) -> DataFrame:
+    raw = read_landed(spark, root, GEO)
+    return to_keyed_records(raw, stream, record_columns(GEO), key="ind")
+
+
+def land_topic_messages(spark: SparkSession, root: str, landing: str | None = None,
+                        partitions: int = 1) -> DataFrame:
+    """Unwrap every producer message and land its records as JSON lines.
+
+    Records land under ``<landing>/topics/<topic>/partition=<n>/`` (a new run
+    folder under the checkpoint root when ``landing`` is not given); the
+    returned rows say which message and position each record came from.
+    """
+    landing = landing or run_folder(spark, "landing")
+    records = unwrap_messages(read_topic_messages(spark, root))
+    land_records(records, landing, partitions=partitions)
+    return records
