@@ -19,7 +19,9 @@ from feedlens.operators.cleaning import clean_geo as _clean_geo
 from feedlens.operators.cleaning import clean_posts as _clean_posts
 from feedlens.operators.cleaning import clean_users as _clean_users
 from feedlens.operators.cleaning import clean_post_columns, distinct_records, record_columns
+from feedlens.operators.clustering import kmeans_hotspots
 from feedlens.operators.joins import with_geo
+from feedlens.operators.learning import category_classifier as learn_categories
 from feedlens.operators.sampling import bernoulli_by_content, sample_by_key
 from feedlens.operators.sessions import sessionize
 from feedlens.plans import delivery as D
@@ -348,3 +350,17 @@ def land_topic_messages(spark: SparkSession, root: str, landing: str | None = No
     records = unwrap_messages(read_topic_messages(spark, root))
     land_records(records, landing, partitions=partitions)
     return records
+
+
+# Learning
+
+def geo_kmeans_hotspots(spark: SparkSession, root: str, k: int = 8, seed: int = 1) -> DataFrame:
+    geo = cleaned(spark, root, GEO).where(valid_coordinates("coordinates"))
+    points = geo.select(F.col("coordinates")[0].alias("lat"), F.col("coordinates")[1].alias("lon"))
+    return kmeans_hotspots(points, k=k, seed=seed)
+
+
+def category_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Holdout: labelled posts whose key is a multiple of 10 (never used in training)."""
+    posts = cleaned(spark, root, POSTS)
+    return learn_categories(posts, holdout=(F.col("ind") % 10 == 0))
