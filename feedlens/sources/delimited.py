@@ -12,8 +12,12 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     unquoted empty field is NULL and a quoted empty field is ''. Quoted
     values may span lines.
     """
+    # The parser yields unquoted empty fields as the null marker and quoted
+    # ones as ''; a marker no text contains keeps the two apart.
     return (spark.read
             .option("header", "true")
+            .option("nullValue", "\u0000")
+            .option("emptyValue", "")
             .option("sep", sep)
             .option("inferSchema", "false")
             .option("multiLine", "true")
