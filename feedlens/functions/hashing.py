@@ -15,7 +15,20 @@ def record_digest(*cols: str) -> Column:
     equal), up to SHA-256 collisions. Streaming deduplication keys its state
     on the digest, so state holds 32 bytes per record instead of the record.
     """
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols])), 256))
+    return F.unhex(F.sha2(F.to_json(F.struct(*[_canonical(c) for c in cols])), 256))
+
+
+def _canonical(name: str) -> Column:
+    """The field as compared by equality: -0.0 and 0.0 are one value."""
+    c = F.col(name)
+    return F.when(c == F.lit(0.0), F.lit(0.0)).otherwise(c).alias(name) if _is_double(name) else c
+
+
+_DOUBLE_FIELDS = {"latitude", "longitude"}
+
+
+def _is_double(name: str) -> bool:
+    return name in _DOUBLE_FIELDS
 
 
 def uniform_hash(seed: int, *cols: Column | str) -> Column:

@@ -67,41 +67,64 @@ def nullify(df: DataFrame, placeholders: dict[str, str]) -> DataFrame:
                            if c in df.columns})
 
 
+def _post_exprs() -> dict:
+    ph = PLACEHOLDERS
+    return {
+        "ind": (F.col("index"), ("index",)),
+        "unique_id": (F.col("unique_id"), ("unique_id",)),
+        "title": (nullify_placeholder("title", ph["title"]), ("title",)),
+        "description": (nullify_placeholder("description", ph["description"]), ("description",)),
+        "follower_count": (follower_count_to_int(
+            nullify_placeholder("follower_count", ph["follower_count"])), ("follower_count",)),
+        "poster_name": (nullify_placeholder("poster_name", ph["poster_name"]), ("poster_name",)),
+        "tag_list": (nullify_placeholder("tag_list", ph["tag_list"]), ("tag_list",)),
+        "is_image_or_video": (F.col("is_image_or_video"), ("is_image_or_video",)),
+        "image_src": (nullify_placeholder("image_src", ph["image_src"]), ("image_src",)),
+        "save_location": (strip_text("save_location", SAVE_LOCATION_LABEL), ("save_location",)),
+        "category": (F.col("category"), ("category",)),
+    }
+
+
+def _geo_exprs() -> dict:
+    return {
+        "ind": (F.col("ind"), ("ind",)),
+        "country": (F.col("country"), ("country",)),
+        "coordinates": (coordinates("latitude", "longitude"), ("latitude", "longitude")),
+        "timestamp": (parse_timestamp("timestamp"), ("timestamp",)),
+    }
+
+
+def _user_exprs() -> dict:
+    return {
+        "ind": (F.col("ind"), ("ind",)),
+        "user_name": (full_name("first_name", "last_name"), ("first_name", "last_name")),
+        "age": (F.col("age"), ("age",)),
+        "date_joined": (parse_timestamp("date_joined"), ("date_joined",)),
+    }
+
+
+# Cleaned column -> (expression over raw fields, raw fields it reads), in
+# the cleaned column order.
+CLEAN_EXPRESSIONS = {POSTS: _post_exprs, GEO: _geo_exprs, USERS: _user_exprs}
+
+
+def _clean_select(df: DataFrame, entity: str, columns=None) -> DataFrame:
+    exprs = CLEAN_EXPRESSIONS[entity]()
+    names = list(exprs) if columns is None else list(columns)
+    return df.select(*[exprs[n][0].alias(n) for n in names])
+
+
 def clean_post_columns(df: DataFrame) -> DataFrame:
     """Cleaning of already-distinct raw post records (no deduplication)."""
-    ph = PLACEHOLDERS
-    return df.select(
-        F.col("index").alias("ind"),
-        "unique_id",
-        nullify_placeholder("title", ph["title"]).alias("title"),
-        nullify_placeholder("description", ph["description"]).alias("description"),
-        follower_count_to_int(nullify_placeholder("follower_count", ph["follower_count"]))
-        .alias("follower_count"),
-        nullify_placeholder("poster_name", ph["poster_name"]).alias("poster_name"),
-        nullify_placeholder("tag_list", ph["tag_list"]).alias("tag_list"),
-        "is_image_or_video",
-        nullify_placeholder("image_src", ph["image_src"]).alias("image_src"),
-        strip_text("save_location", SAVE_LOCATION_LABEL).alias("save_location"),
-        "category",
-    )
+    return _clean_select(df, POSTS)
 
 
 def clean_geo_columns(df: DataFrame) -> DataFrame:
-    return df.select(
-        "ind",
-        "country",
-        coordinates("latitude", "longitude").alias("coordinates"),
-        parse_timestamp("timestamp").alias("timestamp"),
-    )
+    return _clean_select(df, GEO)
 
 
 def clean_user_columns(df: DataFrame) -> DataFrame:
-    return df.select(
-        "ind",
-        full_name("first_name", "last_name").alias("user_name"),
-        "age",
-        parse_timestamp("date_joined").alias("date_joined"),
-    )
+    return _clean_select(df, USERS)
 
 
 def clean_posts(raw: DataFrame) -> DataFrame:
@@ -123,4 +146,21 @@ def clean_users(raw: DataFrame) -> DataFrame:
     return clean_user_columns(distinct_records(raw, USERS))
 
 
+def clean_columns(raw: DataFrame, entity: str, columns) -> DataFrame:
+    """Some cleaned columns of every distinct raw record, in the order given.
+
+    Gives the same rows as selecting ``columns`` from the full cleaning, but
+    the deduplication shuffle carries only a 32-byte digest of each record
+    plus the raw fields these columns read, not whole records. Records are
+    told apart by the digest of all their fields, so two records that
+    differ only in an unread field still give two rows.
+    """
+    exprs = CLEAN_EXPRESSIONS[entity]()
+    needed = list(dict.fromkeys(f for name in columns for f in exprs[name][1]))
+    cols = record_columns(entity)
+    distinct = (drop_landing(raw).select(record_digest(*cols).alias(DIGEST_COLUMN), *needed)
+                .distinct())
+    return _clean_select(distinct, entity, columns)
+
+
 CLEANERS = {POSTS: clean_posts, GEO: clean_geo, USERS: clean_users}

@@ -18,7 +18,12 @@ from feedlens.operators import text as TX
 from feedlens.operators.cleaning import clean_geo as _clean_geo
 from feedlens.operators.cleaning import clean_posts as _clean_posts
 from feedlens.operators.cleaning import clean_users as _clean_users
-from feedlens.operators.cleaning import clean_post_columns, distinct_records, record_columns
+from feedlens.operators.cleaning import (
+    clean_columns,
+    clean_post_columns,
+    distinct_records,
+    record_columns,
+)
 from feedlens.operators.clustering import kmeans_hotspots
 from feedlens.operators.joins import with_geo
 from feedlens.operators.learning import category_classifier as learn_categories
@@ -43,22 +48,38 @@ from feedlens.sources.tables import read_landed, read_stream_records, read_topic
 from feedlens.sources.topics import land_records, unwrap_messages
 
 
-def cleaned(spark: SparkSession, root: str, entity: str) -> DataFrame:
+def cleaned(spark: SparkSession, root: str, entity: str, columns=None) -> DataFrame:
+    """Cleaned records of ``entity``; only ``columns`` (in that order) when given.
+
+    Reports ask for the columns they use, so deduplication shuffles a record
+    digest and those fields instead of whole raw records.
+    """
     use_utc(spark)
     raw = read_landed(spark, root, entity)
-    return {POSTS: _clean_posts, GEO: _clean_geo, USERS: _clean_users}[entity](raw)
+    if columns is None:
+        return {POSTS: _clean_posts, GEO: _clean_geo, USERS: _clean_users}[entity](raw)
+    return clean_columns(raw, entity, columns)
+
+
+def _p(spark, root, *cols):
+    return cleaned(spark, root, POSTS, cols)
+
+
+def _g(spark, root, *cols):
+    return cleaned(spark, root, GEO, cols)
 
 
-def _pg(spark, root):
-    return cleaned(spark, root, POSTS), cleaned(spark, root, GEO)
+def _u(spark, root, *cols):
+    return cleaned(spark, root, USERS, cols)
 
 
-def _pu(spark, root):
-    return cleaned(spark, root, POSTS), cleaned(spark, root, USERS)
+ENRICH_POST_COLUMNS = ("ind", "unique_id", "title", "category", "poster_name", "follower_count",
+                       "is_image_or_video")
 
 
 def _pgu(spark, root):
-    return cleaned(spark, root, POSTS), cleaned(spark, root, GEO), cleaned(spark, root, USERS)
+    return (_p(spark, root, *ENRICH_POST_COLUMNS), cleaned(spark, root, GEO),
+            cleaned(spark, root, USERS))
 
 
 # Cleaned tables
@@ -78,109 +99,127 @@ def clean_users(spark: SparkSession, root: str) -> DataFrame:
 # The nine daily reports
 
 def top_category_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return R.top_category_by_country(*_pg(spark, root))
+    return R.top_category_by_country(_p(spark, root, "ind", "category"),
+                                     _g(spark, root, "ind", "country"))
 
 
 def top_category_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return R.top_category_by_year(*_pg(spark, root))
+    return R.top_category_by_year(_p(spark, root, "ind", "category"),
+                                  _g(spark, root, "ind", "timestamp"))
 
 
 def top_poster_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return R.top_poster_by_country(*_pg(spark, root))
+    return R.top_poster_by_country(_p(spark, root, "ind", "poster_name", "follower_count"),
+                                   _g(spark, root, "ind", "country"))
 
 
 def country_of_top_poster(spark: SparkSession, root: str) -> DataFrame:
-    return R.country_of_top_poster(*_pg(spark, root))
+    return R.country_of_top_poster(_p(spark, root, "ind", "follower_count"),
+                                   _g(spark, root, "ind", "country"))
 
 
 def top_category_by_age_group(spark: SparkSession, root: str) -> DataFrame:
-    return R.top_category_by_age_group(*_pu(spark, root))
+    return R.top_category_by_age_group(_p(spark, root, "ind", "category"),
+                                       _u(spark, root, "ind", "age"))
 
 
 def median_followers_by_age_group(spark: SparkSession, root: str) -> DataFrame:
-    return R.median_followers_by_age_group(*_pu(spark, root))
+    return R.median_followers_by_age_group(_p(spark, root, "ind", "follower_count"),
+                                           _u(spark, root, "ind", "age"))
 
 
 def users_joined_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return R.users_joined_by_year(cleaned(spark, root, USERS))
+    return R.users_joined_by_year(_u(spark, root, "date_joined"))
 
 
 def median_followers_by_join_year(spark: SparkSession, root: str) -> DataFrame:
-    return R.median_followers_by_join_year(*_pu(spark, root))
+    return R.median_followers_by_join_year(_p(spark, root, "ind", "follower_count"),
+                                           _u(spark, root, "ind", "date_joined"))
 
 
 def median_followers_by_join_year_age_group(spark: SparkSession, root: str) -> DataFrame:
-    return R.median_followers_by_join_year_age_group(*_pu(spark, root))
+    return R.median_followers_by_join_year_age_group(
+        _p(spark, root, "ind", "follower_count"), _u(spark, root, "ind", "age", "date_joined"))
 
 
 # Further analyses
 
 def top_category_by_country_year(spark: SparkSession, root: str) -> DataFrame:
-    return R.top_category_by_country_year(*_pg(spark, root))
+    return R.top_category_by_country_year(_p(spark, root, "ind", "category"),
+                                          _g(spark, root, "ind", "country", "timestamp"))
 
 
 def category_counts_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return R.category_counts_by_country(*_pg(spark, root))
+    return R.category_counts_by_country(_p(spark, root, "ind", "category"),
+                                        _g(spark, root, "ind", "country"))
 
 
 def top3_categories_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return R.top3_categories_by_country(*_pg(spark, root))
+    return R.top3_categories_by_country(_p(spark, root, "ind", "category"),
+                                        _g(spark, root, "ind", "country"))
 
 
 def category_share_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return R.category_share_by_year(*_pg(spark, root))
+    return R.category_share_by_year(_p(spark, root, "ind", "category"),
+                                    _g(spark, root, "ind", "timestamp"))
 
 
 def category_trend_by_year(spark: SparkSession, root: str) -> DataFrame:
-    return R.category_trend_by_year(*_pg(spark, root))
+    return R.category_trend_by_year(_p(spark, root, "ind", "category"),
+                                    _g(spark, root, "ind", "timestamp"))
 
 
 def posts_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return R.posts_by_month(*_pg(spark, root))
+    return R.posts_by_month(_p(spark, root, "ind", "poster_name", "follower_count"),
+                            _g(spark, root, "ind", "timestamp"))
 
 
 def posting_hour_by_weekday(spark: SparkSession, root: str) -> DataFrame:
-    return R.posting_hour_by_weekday(*_pg(spark, root))
+    return R.posting_hour_by_weekday(_p(spark, root, "ind"), _g(spark, root, "ind", "timestamp"))
 
 
 def median_followers_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return R.median_followers_by_country(*_pg(spark, root))
+    return R.median_followers_by_country(_p(spark, root, "ind", "follower_count"),
+                                         _g(spark, root, "ind", "country"))
 
 
 def poster_follower_change(spark: SparkSession, root: str) -> DataFrame:
-    return R.poster_follower_change(*_pg(spark, root))
+    return R.poster_follower_change(_p(spark, root, "ind", "poster_name", "follower_count"),
+                                    _g(spark, root, "ind", "timestamp"))
 
 
 def approx_distinct_posters_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return R.approx_distinct_posters_by_country(*_pg(spark, root))
+    return R.approx_distinct_posters_by_country(_p(spark, root, "ind", "poster_name"),
+                                                _g(spark, root, "ind", "country"))
 
 
 def approx_follower_quantiles_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return R.approx_follower_quantiles_by_country(*_pg(spark, root))
+    return R.approx_follower_quantiles_by_country(_p(spark, root, "ind", "follower_count"),
+                                                  _g(spark, root, "ind", "country"))
 
 
 def median_followers_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return R.median_followers_by_category(cleaned(spark, root, POSTS))
+    return R.median_followers_by_category(_p(spark, root, "category", "follower_count"))
 
 
 def top_posters_overall(spark: SparkSession, root: str) -> DataFrame:
-    return R.top_posters_overall(cleaned(spark, root, POSTS))
+    return R.top_posters_overall(_p(spark, root, "poster_name", "follower_count"))
 
 
 def top_poster_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return R.top_poster_by_category(cleaned(spark, root, POSTS))
+    return R.top_poster_by_category(_p(spark, root, "category", "poster_name", "follower_count"))
 
 
 def poster_post_counts(spark: SparkSession, root: str) -> DataFrame:
-    return R.poster_post_counts(cleaned(spark, root, POSTS))
+    return R.poster_post_counts(_p(spark, root, "poster_name", "ind", "category"))
 
 
 def media_type_mix_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return R.media_type_mix_by_category(cleaned(spark, root, POSTS))
+    return R.media_type_mix_by_category(_p(spark, root, "category", "is_image_or_video"))
 
 
 def users_joined_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return R.users_joined_by_month(cleaned(spark, root, USERS))
+    return R.users_joined_by_month(_u(spark, root, "date_joined", "user_name"))
 
 
 def posts_enriched(spark: SparkSession, root: str) -> DataFrame:
@@ -200,7 +239,8 @@ def account_age_at_post(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_median_followers_by_age_group(spark: SparkSession, root: str) -> DataFrame:
-    return R.approx_median_followers_by_age_group(*_pu(spark, root))
+    return R.approx_median_followers_by_age_group(_p(spark, root, "ind", "follower_count"),
+                                                  _u(spark, root, "ind", "age"))
 
 
 # Data quality of the landed records
@@ -239,14 +279,14 @@ def unparseable_timestamps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invalid_coordinates(spark: SparkSession, root: str) -> DataFrame:
-    geo = cleaned(spark, root, GEO)
+    geo = _g(spark, root, "ind", "country", "coordinates")
     problem = coordinates_problem("coordinates")
     return geo.select("ind", "country", "coordinates", problem.alias("problem")) \
         .where(F.col("problem").isNotNull())
 
 
 def geo_grid_density(spark: SparkSession, root: str) -> DataFrame:
-    geo = cleaned(spark, root, GEO).where(valid_coordinates("coordinates"))
+    geo = _g(spark, root, "coordinates", "country").where(valid_coordinates("coordinates"))
     lat, lon = F.col("coordinates")[0], F.col("coordinates")[1]
     return (geo.groupBy((F.floor(lat / 10) * 10).cast("int").alias("cell_lat"),
                         (F.floor(lon / 10) * 10).cast("int").alias("cell_lon"))
@@ -280,20 +320,19 @@ def stream_quarantine_malformed(spark: SparkSession, root: str) -> DataFrame:
 # Tags, texts, sessions and samples
 
 def tag_frequency_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return TX.tag_frequency(cleaned(spark, root, POSTS))
+    return TX.tag_frequency(_p(spark, root, "category", "tag_list"))
 
 
 def tag_pair_counts(spark: SparkSession, root: str) -> DataFrame:
-    return TX.tag_pairs(cleaned(spark, root, POSTS))
+    return TX.tag_pairs(_p(spark, root, "tag_list"))
 
 
 def repost_groups(spark: SparkSession, root: str) -> DataFrame:
-    return TX.repost_groups(cleaned(spark, root, POSTS))
+    return TX.repost_groups(_p(spark, root, "title", "description", "unique_id"))
 
 
 def poster_sessions(spark: SparkSession, root: str) -> DataFrame:
-    posts, geo = _pg(spark, root)
-    rows = with_geo(posts.select("ind", "poster_name"), geo.select("ind", "timestamp"))
+    rows = with_geo(_p(spark, root, "ind", "poster_name"), _g(spark, root, "ind", "timestamp"))
     return sessionize(rows, "poster_name", "timestamp", gap_seconds=30 * 60)
 
 
@@ -319,7 +358,7 @@ def stratified_sample_by_category(spark: SparkSession, root: str, fraction: floa
 def sql_over_views(spark: SparkSession, root: str,
                    statement: str = "SELECT category, COUNT(*) AS n FROM pin GROUP BY category"
                    ) -> DataFrame:
-    posts, geo, users = _pgu(spark, root)
+    posts, geo, users = (cleaned(spark, root, e) for e in ENTITIES)
     register_views(posts, geo, users)
     return spark.sql(statement)
 
@@ -355,12 +394,12 @@ def land_topic_messages(spark: SparkSession, root: str, landing: str | None = No
 # Learning
 
 def geo_kmeans_hotspots(spark: SparkSession, root: str, k: int = 8, seed: int = 1) -> DataFrame:
-    geo = cleaned(spark, root, GEO).where(valid_coordinates("coordinates"))
+    geo = _g(spark, root, "coordinates").where(valid_coordinates("coordinates"))
     points = geo.select(F.col("coordinates")[0].alias("lat"), F.col("coordinates")[1].alias("lon"))
     return kmeans_hotspots(points, k=k, seed=seed)
 
 
 def category_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Holdout: labelled posts whose key is a multiple of 10 (never used in training)."""
-    posts = cleaned(spark, root, POSTS)
+    posts = _p(spark, root, "ind", "unique_id", "title", "description", "tag_list", "category")
     return learn_categories(posts, holdout=(F.col("ind") % 10 == 0))
