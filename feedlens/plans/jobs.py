@@ -29,6 +29,7 @@ from feedlens.operators.joins import with_geo
 from feedlens.operators.learning import category_classifier as learn_categories
 from feedlens.operators.sampling import bernoulli_by_content, sample_by_key
 from feedlens.operators.sessions import sessionize
+from feedlens.operators.similarity import near_duplicates
 from feedlens.plans import delivery as D
 from feedlens.plans import reports as R
 from feedlens.plans.views import register_views
@@ -403,3 +404,9 @@ def category_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Holdout: labelled posts whose key is a multiple of 10 (never used in training)."""
     posts = _p(spark, root, "ind", "unique_id", "title", "description", "tag_list", "category")
     return learn_categories(posts, holdout=(F.col("ind") % 10 == 0))
+
+
+def near_duplicate_posts(spark: SparkSession, root: str, threshold: float = 0.7) -> DataFrame:
+    """Pairs of post texts (title and description) similar but not equal."""
+    return near_duplicates(_p(spark, root, "title", "description", "unique_id"),
+                           threshold=threshold)

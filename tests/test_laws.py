@@ -131,3 +131,49 @@ def test_category_classifier_accuracy_on_holdout(spark, sf001):
     assert set(out.predicted_category) <= seen
     unlabelled = jobs.clean_posts(spark, sf001).where("category is null").count()
     assert out.category.isna().sum() == unlabelled
+
+
+def test_near_duplicates_against_brute_force(spark, sf0001):
+    import itertools
+    import re
+
+    from feedlens.operators.similarity import near_duplicates
+
+    # Made-up posts: an edited copy, a reworded copy, and one text posted 50 times.
+    base = "weekend guide to sourdough starter feeding and baking with rye flour at home"
+    extra = [("Bread tips", base, "m-1"), ("Bread tips (edited)", base, "m-2"),
+             ("Bread tips", base.replace("rye", "spelt"), "m-3"),
+             ("Other", "completely different words about knitting a warm scarf", "m-4")]
+    extra += [("Same", "one text posted many times over", f"c-{i:02d}") for i in range(50)]
+    frame = jobs._p(spark, sf0001, "title", "description", "unique_id").unionByName(
+        spark.createDataFrame(extra, "title string, description string, unique_id string"))
+    posts = frame.toPandas()
+    out = near_duplicates(frame, threshold=0.7).toPandas()
+
+    def norm(t, d):
+        text = " ".join(x for x in (t, d) if x is not None).lower()
+        return re.sub(r"^ | $", "", re.sub(r"\s+", " ", text))
+
+    def grams(text):
+        w = text.split(" ")
+        return {(w[i], w[i + 1] if i + 1 < len(w) else "") for i in range(max(len(w) - 1, 1))}
+
+    texts = {}
+    for r in posts.itertuples():
+        text = norm(r.title, r.description)
+        if text and r.unique_id is not None:
+            texts.setdefault(text, set()).add(r.unique_id)
+    rep = {t: min(ids) for t, ids in texts.items()}
+    sets = {t: grams(t) for t in texts}
+    truth = {}
+    for a, b in itertools.combinations(texts, 2):
+        sim = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        if sim >= 0.7:
+            truth[tuple(sorted((rep[a], rep[b])))] = sim
+    got = {(r.unique_id_a, r.unique_id_b): r.similarity for r in out.itertuples()}
+    for pair, sim in got.items():
+        assert pair in truth and abs(truth[pair] - sim) < 1e-9
+    strong = [p for p, s in truth.items() if s >= 0.75]
+    assert strong and all(p in got for p in strong)
+    assert ("m-1", "m-2") in got and ("m-1", "m-3") in got
+    assert not any("c-" in a or "c-" in b for a, b in got)
