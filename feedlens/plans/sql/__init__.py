@@ -22,8 +22,11 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """The full statement for ``name`` with every include expanded."""
-    text = (_HERE / f"{name}.sql").read_text()
+    return expand_includes((_HERE / f"{name}.sql").read_text())
 
+
+def expand_includes(text: str) -> str:
+    """Expand every ``(@name)`` in ``text`` with that file's statement."""
     def expand(match: re.Match) -> str:
         return "(" + reference_sql(match.group(1)) + ")"
 
