@@ -43,17 +43,18 @@ from feedlens.sources.topics import PARTITION_COLUMN, read_topic, topic_path
 CLEAN_TABLES = {POSTS: "clean_posts", GEO: "clean_geo", USERS: "clean_users"}
 CLEAN_SCHEMAS = {POSTS: CLEAN_POST_SCHEMA, GEO: CLEAN_GEO_SCHEMA, USERS: CLEAN_USER_SCHEMA}
 
+# Each report from the posts-geo rows (pg), the posts-users rows (pu) or users (u).
 REPORTS = {
-    "top_category_by_country": lambda p, g, u: R.top_category_by_country(p, g),
-    "top_category_by_year": lambda p, g, u: R.top_category_by_year(p, g),
-    "top_poster_by_country": lambda p, g, u: R.top_poster_by_country(p, g),
-    "country_of_top_poster": lambda p, g, u: R.country_of_top_poster(p, g),
-    "top_category_by_age_group": lambda p, g, u: R.top_category_by_age_group(p, u),
-    "median_followers_by_age_group": lambda p, g, u: R.median_followers_by_age_group(p, u),
-    "users_joined_by_year": lambda p, g, u: R.users_joined_by_year(u),
-    "median_followers_by_join_year": lambda p, g, u: R.median_followers_by_join_year(p, u),
+    "top_category_by_country": lambda pg, pu, u: R.top_category_by_country_from(pg),
+    "top_category_by_year": lambda pg, pu, u: R.top_category_by_year_from(pg),
+    "top_poster_by_country": lambda pg, pu, u: R.top_poster_by_country_from(pg),
+    "country_of_top_poster": lambda pg, pu, u: R.country_of_top_poster_from(pg),
+    "top_category_by_age_group": lambda pg, pu, u: R.top_category_by_age_group_from(pu),
+    "median_followers_by_age_group": lambda pg, pu, u: R.median_followers_by_age_group_from(pu),
+    "users_joined_by_year": lambda pg, pu, u: R.users_joined_by_year(u),
+    "median_followers_by_join_year": lambda pg, pu, u: R.median_followers_by_join_year_from(pu),
     "median_followers_by_join_year_age_group":
-        lambda p, g, u: R.median_followers_by_join_year_age_group(p, u),
+        lambda pg, pu, u: R.median_followers_by_join_year_age_group_from(pu),
 }
 
 
@@ -69,12 +70,23 @@ def _read_clean(spark: SparkSession, out: str, entity: str) -> DataFrame:
 
 
 def write_reports(spark: SparkSession, out: str) -> dict[str, str]:
-    """Compute the nine reports from the cleaned tables under ``out`` and overwrite them."""
+    """Compute the nine reports from the cleaned tables under ``out`` and overwrite them.
+
+    Posts are joined to geo and to users once each; the two narrow joined
+    tables are written under ``<out>/joined/`` and every report reads them,
+    so the big joins run twice per refresh instead of eight times.
+    """
     posts, geo, users = (_read_clean(spark, out, e) for e in ENTITIES)
+    joined = {"posts_geo": R.posts_geo_rows(posts, geo),
+              "posts_users": R.posts_users_rows(posts, users)}
+    for name, df in joined.items():
+        df.write.mode("overwrite").parquet(f"{out}/joined/{name}")
+    pg = spark.read.parquet(f"{out}/joined/posts_geo")
+    pu = spark.read.parquet(f"{out}/joined/posts_users")
     paths = {}
     for name, build in REPORTS.items():
         path = f"{out}/{name}"
-        build(posts, geo, users).write.mode("overwrite").parquet(path)
+        build(pg, pu, users).write.mode("overwrite").parquet(path)
         paths[name] = path
     return paths
 

@@ -31,71 +31,113 @@ def _by_count_then(label: str):
 
 # ---------------------------------------------------------------------------
 # The nine daily reports
+#
+# Each join-based report has a ``*_from`` form over already-joined rows, so
+# a refresh can join posts to geo and to users once and derive all reports
+# from those two narrow tables.
+
+def posts_geo_rows(posts: DataFrame, geo: DataFrame) -> DataFrame:
+    """The posts-geo join, narrowed to the columns the daily reports read."""
+    return with_geo(posts.select("ind", "category", "poster_name", "follower_count"),
+                    geo.select("ind", "country", "timestamp"))
+
+
+def posts_users_rows(posts: DataFrame, users: DataFrame) -> DataFrame:
+    """The posts-users join, narrowed to the columns the daily reports read."""
+    return with_users(posts.select("ind", "category", "follower_count"),
+                      users.select("ind", "age", "date_joined"))
+
+
+def top_category_by_country_from(rows: DataFrame) -> DataFrame:
+    counts = rows.groupBy("country", "category") \
+        .agg(F.count("category").alias("category_count"))
+    return top_per_group(counts, ["country"], _by_count_then("category")) \
+        .select("country", "category", "category_count")
 
 
 def top_category_by_country(posts: DataFrame, geo: DataFrame) -> DataFrame:
     """The most-posted category in each country."""
-    counts = (with_geo(posts.select("ind", "category"), geo.select("ind", "country"))
-              .groupBy("country", "category")
+    return top_category_by_country_from(
+        with_geo(posts.select("ind", "category"), geo.select("ind", "country")))
+
+
+def top_category_by_year_from(rows: DataFrame,
+                              years: tuple[int, int] = DEFAULT_POST_YEARS) -> DataFrame:
+    first, last = years
+    counts = (rows.select(F.year("timestamp").alias("post_year"), "category")
+              .where(F.col("post_year").between(first, last))
+              .groupBy("post_year", "category")
               .agg(F.count("category").alias("category_count")))
-    return top_per_group(counts, ["country"], _by_count_then("category")) \
-        .select("country", "category", "category_count")
+    return top_per_group(counts, ["post_year"], _by_count_then("category")) \
+        .select("post_year", "category", "category_count")
 
 
 def top_category_by_year(posts: DataFrame, geo: DataFrame,
                          years: tuple[int, int] = DEFAULT_POST_YEARS) -> DataFrame:
     """The most-posted category in each posting year within ``years`` (inclusive)."""
     first, last = years
-    joined = with_geo(posts.select("ind", "category"),
-                      geo.select("ind", F.year("timestamp").alias("post_year"))
-                      .where(F.col("post_year").between(first, last)))
-    counts = joined.groupBy("post_year", "category") \
-        .agg(F.count("category").alias("category_count"))
-    return top_per_group(counts, ["post_year"], _by_count_then("category")) \
-        .select("post_year", "category", "category_count")
+    dated = geo.select("ind", "timestamp").where(F.year("timestamp").between(first, last))
+    return top_category_by_year_from(with_geo(posts.select("ind", "category"), dated), years)
 
 
-def top_poster_by_country(posts: DataFrame, geo: DataFrame) -> DataFrame:
-    """The poster (by the post's poster_name) with the most followers per country."""
-    maxima = (with_geo(posts.select("ind", "poster_name", "follower_count"),
-                       geo.select("ind", "country"))
-              .groupBy("country", "poster_name")
-              .agg(F.max("follower_count").alias("max_follower_count")))
+def top_poster_by_country_from(rows: DataFrame) -> DataFrame:
+    maxima = rows.groupBy("country", "poster_name") \
+        .agg(F.max("follower_count").alias("max_follower_count"))
     order = [F.desc_nulls_last("max_follower_count"), F.asc_nulls_last("poster_name")]
     return top_per_group(maxima, ["country"], order) \
         .select("country", "poster_name", "max_follower_count")
 
 
-def country_of_top_poster(posts: DataFrame, geo: DataFrame) -> DataFrame:
-    """The one country holding the largest follower count of any post."""
-    maxima = (with_geo(posts.select("ind", "follower_count"), geo.select("ind", "country"))
-              .groupBy("country")
-              .agg(F.max("follower_count").alias("max_follower_count")))
+def top_poster_by_country(posts: DataFrame, geo: DataFrame) -> DataFrame:
+    """The poster (by the post's poster_name) with the most followers per country."""
+    return top_poster_by_country_from(
+        with_geo(posts.select("ind", "poster_name", "follower_count"),
+                 geo.select("ind", "country")))
+
+
+def country_of_top_poster_from(rows: DataFrame) -> DataFrame:
+    maxima = rows.groupBy("country").agg(F.max("follower_count").alias("max_follower_count"))
     return top_overall(maxima, [F.desc_nulls_last("max_follower_count"),
                                 F.asc_nulls_last("country")])
 
 
+def country_of_top_poster(posts: DataFrame, geo: DataFrame) -> DataFrame:
+    """The one country holding the largest follower count of any post."""
+    return country_of_top_poster_from(
+        with_geo(posts.select("ind", "follower_count"), geo.select("ind", "country")))
+
+
 def _posts_users_bands(posts: DataFrame, users: DataFrame, *post_cols: str) -> DataFrame:
     return with_users(posts.select("ind", *post_cols), users.select("ind", "age")) \
         .withColumn("age_group", age_group("age"))
 
 
-def top_category_by_age_group(posts: DataFrame, users: DataFrame) -> DataFrame:
-    """The most-posted category in each uploader age band (NULL band included)."""
-    counts = (_posts_users_bands(posts, users, "category")
+def top_category_by_age_group_from(rows: DataFrame) -> DataFrame:
+    counts = (rows.withColumn("age_group", age_group("age"))
               .groupBy("age_group", "category")
               .agg(F.count("category").alias("category_count")))
     return top_per_group(counts, ["age_group"], _by_count_then("category")) \
         .select("age_group", "category", "category_count")
 
 
-def median_followers_by_age_group(posts: DataFrame, users: DataFrame) -> DataFrame:
-    """Exact median follower count of joined posts per uploader age band."""
-    return (_posts_users_bands(posts, users, "follower_count")
+def top_category_by_age_group(posts: DataFrame, users: DataFrame) -> DataFrame:
+    """The most-posted category in each uploader age band (NULL band included)."""
+    return top_category_by_age_group_from(
+        with_users(posts.select("ind", "category"), users.select("ind", "age")))
+
+
+def median_followers_by_age_group_from(rows: DataFrame) -> DataFrame:
+    return (rows.withColumn("age_group", age_group("age"))
             .groupBy("age_group")
             .agg(F.median("follower_count").alias("median_follower_count")))
 
 
+def median_followers_by_age_group(posts: DataFrame, users: DataFrame) -> DataFrame:
+    """Exact median follower count of joined posts per uploader age band."""
+    return median_followers_by_age_group_from(
+        with_users(posts.select("ind", "follower_count"), users.select("ind", "age")))
+
+
 def users_joined_by_year(users: DataFrame,
                          years: tuple[int, int] = DEFAULT_JOIN_YEARS) -> DataFrame:
     """User rows per sign-up year (named post_year), within ``years`` inclusive.
@@ -109,15 +151,32 @@ def users_joined_by_year(users: DataFrame,
             .agg(F.count("date_joined").alias("number_users_joined")))
 
 
+def median_followers_by_join_year_from(rows: DataFrame,
+                                       years: tuple[int, int] = DEFAULT_JOIN_YEARS) -> DataFrame:
+    first, last = years
+    return (rows.select(F.year("date_joined").alias("post_year"), "follower_count")
+            .where(F.col("post_year").between(first, last))
+            .groupBy("post_year")
+            .agg(F.median("follower_count").alias("median_follower_count")))
+
+
 def median_followers_by_join_year(posts: DataFrame, users: DataFrame,
                                   years: tuple[int, int] = DEFAULT_JOIN_YEARS) -> DataFrame:
     """Exact median follower count of joined posts per uploader sign-up year."""
     first, last = years
-    joined = with_users(posts.select("ind", "follower_count"),
-                        users.select("ind", F.year("date_joined").alias("post_year"))
-                        .where(F.col("post_year").between(first, last)))
-    return joined.groupBy("post_year") \
-        .agg(F.median("follower_count").alias("median_follower_count"))
+    joined = users.select("ind", "date_joined").where(F.year("date_joined").between(first, last))
+    return median_followers_by_join_year_from(
+        with_users(posts.select("ind", "follower_count"), joined), years)
+
+
+def median_followers_by_join_year_age_group_from(
+        rows: DataFrame, years: tuple[int, int] = DEFAULT_JOIN_YEARS) -> DataFrame:
+    first, last = years
+    return (rows.select(age_group("age").alias("age_group"),
+                        F.year("date_joined").alias("post_year"), "follower_count")
+            .where(F.col("post_year").between(first, last))
+            .groupBy("age_group", "post_year")
+            .agg(F.median("follower_count").alias("median_follower_count")))
 
 
 def median_followers_by_join_year_age_group(
@@ -125,12 +184,10 @@ def median_followers_by_join_year_age_group(
         years: tuple[int, int] = DEFAULT_JOIN_YEARS) -> DataFrame:
     """Exact median follower count per uploader age band and sign-up year."""
     first, last = years
-    joined = with_users(posts.select("ind", "follower_count"),
-                        users.select("ind", "age", F.year("date_joined").alias("post_year"))
-                        .where(F.col("post_year").between(first, last)))
-    return (joined.withColumn("age_group", age_group("age"))
-            .groupBy("age_group", "post_year")
-            .agg(F.median("follower_count").alias("median_follower_count")))
+    joined = users.select("ind", "age", "date_joined") \
+        .where(F.year("date_joined").between(first, last))
+    return median_followers_by_join_year_age_group_from(
+        with_users(posts.select("ind", "follower_count"), joined), years)
 
 
 # ---------------------------------------------------------------------------

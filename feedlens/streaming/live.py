@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlens.plans.reports import DEFAULT_JOIN_YEARS
 from feedlens.operators.ranking import top_per_group
 from feedlens.schemas import CLEAN_GEO_SCHEMA, CLEAN_POST_SCHEMA, CLEAN_USER_SCHEMA
-from feedlens.session import list_dirs, path_exists
+from feedlens.session import delete_path, list_dirs, path_exists
 
 _PREFIX = "batch="
 
@@ -67,17 +67,28 @@ def start_counts(stream: DataFrame, root: str, keys: list[str], count_col: str,
                  schema: str, checkpoint: str, batch_counts: Callable[[DataFrame], DataFrame],
                  trigger: dict | None = None,
                  derive: Callable[[DataFrame], DataFrame] | None = None,
-                 derived_root: str | None = None) -> StreamingQuery:
-    """Keep versioned running counts of a stream (and optionally a report derived from them)."""
+                 derived_root: str | None = None, keep_versions: int = 3) -> StreamingQuery:
+    """Keep versioned running counts of a stream (and optionally a report derived from them).
+
+    Versions this query run wrote beyond the newest ``keep_versions`` are
+    deleted, so a long-running stream does not pile up small files.
+    """
+    written: list[str] = []
 
     def merge(batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
         previous = read_latest(spark, f"{root}/counts", schema, before=batch_id)
         merged = merge_counts(previous, batch_counts(batch_df), keys, count_col)
         write_version(merged, f"{root}/counts", batch_id)
+        written.append(version_path(f"{root}/counts", batch_id))
         if derive is not None:
             counts = spark.read.schema(schema).parquet(version_path(f"{root}/counts", batch_id))
-            write_version(derive(counts), derived_root or f"{root}/report", batch_id)
+            report_root = derived_root or f"{root}/report"
+            write_version(derive(counts), report_root, batch_id)
+            written.append(version_path(report_root, batch_id))
+        per_batch = 2 if derive is not None else 1
+        while len(written) > keep_versions * per_batch:
+            delete_path(spark, written.pop(0))
 
     w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return (w.trigger(**trigger) if trigger else w).start()
