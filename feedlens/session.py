@@ -52,8 +52,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, intermediate tables and job output.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local test session, a fresh folder is
-    made and registered as the checkpoint folder.
+    Only when neither is set and the session is local, as in tests, a fresh
+    folder is made and registered; a cluster session without one is an
+    error, since a machine-local folder is not visible to executors.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -69,6 +70,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="feedlens-checkpoints-")
     sc.setCheckpointDir(local)
     return local

@@ -172,3 +172,22 @@ def test_live_top_category_matches_batch_report(spark):
 
 def test_raw_schema_is_not_changed_by_use():
     assert [f.name for f in RAW_POST_SCHEMA.fields][-1] == "category"
+
+
+def test_quarantine_keeps_bad_payloads_out_of_the_cleaned_table(spark):
+    from feedlens.streaming.ingest import start_quarantine
+
+    files = StreamFiles(spark)
+    # Made-up payloads: one valid, one truncated, one with text in the key field.
+    files.add([("socialfeed-pin", post_payload(1), 0), ("socialfeed-pin", b'{"index": 2, "ti', 1),
+               ("socialfeed-pin", b'{"index": "ind-3", "category": "x"}', 2)])
+    q1 = start_quarantine(files.stream(), f"{files.root}/quarantine", f"{files.root}/qck",
+                          trigger=NOW)
+    q2 = start_ingest(files.stream(), "posts", f"{files.root}/clean", f"{files.root}/cck",
+                      trigger=NOW, exclude_invalid=True)
+    run_until_done([q1, q2])
+    bad = {r.sequence_number: r.reason for r in spark.read.parquet(f"{files.root}/quarantine")
+           .collect()}
+    assert bad == {2: "malformed", 3: "bad_key"}
+    clean = spark.read.schema(CLEAN_POST_SCHEMA).parquet(f"{files.root}/clean").collect()
+    assert [r.ind for r in clean] == [1]
