@@ -1,8 +1,9 @@
 """Delivery checks over consumed stream rows and producer messages.
 
-Repeats are found by grouping on the payload itself, byte for byte, with
-partial aggregation: a payload redelivered very often is combined map-side,
-never collected into one task.
+Repeats are found by grouping on a SHA-256 digest of the payload (equal
+digests mean byte-identical payloads), so the shuffle carries 32 bytes per
+row instead of the message, and partial aggregation combines a payload
+redelivered very often map-side instead of collecting it into one task.
 """
 
 from __future__ import annotations
@@ -19,10 +20,14 @@ from feedlens.streaming.decode import (
 )
 
 
+def _digest(col: str):
+    return F.unhex(F.sha2(F.col(col), 256)).alias("_payload_digest")
+
+
 def stream_redeliveries(rows: DataFrame) -> DataFrame:
     """Payloads delivered two or more times on a stream, and how late."""
     t = F.col("approximate_arrival_timestamp")
-    groups = rows.groupBy("stream_name", "data").agg(
+    groups = rows.groupBy("stream_name", _digest("data")).agg(
         F.min("sequence_number").alias("first_sequence_number"),
         F.count(F.lit(1)).alias("copies"),
         F.min(t).alias("first_arrival"),
@@ -44,7 +49,7 @@ def stream_arrival_lag(rows: DataFrame) -> DataFrame:
     hour = F.date_trunc("hour", "approximate_arrival_timestamp")
     all_rows = rows.groupBy("stream_name", hour.alias("arrival_hour")) \
         .agg(F.count(F.lit(1)).alias("rows"))
-    firsts = (rows.groupBy("stream_name", "data")
+    firsts = (rows.groupBy("stream_name", _digest("data"))
               .agg(F.min(F.struct("sequence_number", hour.alias("hour"))).alias("first"))
               .groupBy("stream_name", F.col("first.hour").alias("arrival_hour"))
               .agg(F.count(F.lit(1)).alias("new_payloads")))
@@ -57,7 +62,7 @@ def stream_arrival_lag(rows: DataFrame) -> DataFrame:
 
 def topic_message_resends(messages: DataFrame) -> DataFrame:
     """Producer messages sent two or more times with identical bodies."""
-    groups = messages.groupBy("topic", "body").agg(
+    groups = messages.groupBy("topic", _digest("body")).agg(
         F.min("request_id").alias("first_request_id"),
         F.count(F.lit(1)).alias("copies"),
         F.min("sent_at").alias("first_sent_at"),
@@ -107,5 +112,5 @@ def stream_payload_validation(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_rows"),
         *[F.count(F.when(outcome == k, 1)).alias(k)
           for k in ("valid", "malformed", "bad_key", "bad_field")],
-        F.count_distinct(F.when(F.col("reason").isNull(), canon))
+        F.count_distinct(F.when(F.col("reason").isNull(), F.unhex(F.sha2(canon, 256))))
         .alias("distinct_valid_records"))
