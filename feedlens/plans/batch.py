@@ -65,18 +65,40 @@ def _raw_topic(spark: SparkSession, landing: str, entity: str) -> DataFrame:
     return read_topic(spark, landing, TOPIC_NAMES[entity], schema)
 
 
-def _read_clean(spark: SparkSession, out: str, entity: str) -> DataFrame:
+def _table_name(prefix: str, entity: str) -> str:
+    return f"{prefix}{CLEAN_TABLES[entity]}"
+
+
+def _write_clean(df: DataFrame, out: str, entity: str, buckets: int | None,
+                 prefix: str) -> str:
+    """Write one cleaned table; bucketed by ``ind`` into a catalog table when asked."""
+    path = f"{out}/{CLEAN_TABLES[entity]}"
+    if buckets:
+        (df.write.mode("overwrite").bucketBy(buckets, "ind").sortBy("ind")
+         .option("path", path).saveAsTable(_table_name(prefix, entity)))
+    else:
+        df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def _read_clean(spark: SparkSession, out: str, entity: str, buckets: int | None = None,
+                prefix: str = "") -> DataFrame:
+    if buckets:
+        return spark.table(_table_name(prefix, entity))
     return spark.read.schema(CLEAN_SCHEMAS[entity]).parquet(f"{out}/{CLEAN_TABLES[entity]}")
 
 
-def write_reports(spark: SparkSession, out: str) -> dict[str, str]:
+def write_reports(spark: SparkSession, out: str, buckets: int | None = None,
+                  prefix: str = "") -> dict[str, str]:
     """Compute the nine reports from the cleaned tables under ``out`` and overwrite them.
 
     Posts are joined to geo and to users once each; the two narrow joined
     tables are written under ``<out>/joined/`` and every report reads them,
-    so the big joins run twice per refresh instead of eight times.
+    so the big joins run twice per refresh instead of eight times. When the
+    cleaned tables are bucketed by ``ind`` (same bucket count), those two
+    joins need no shuffle at all.
     """
-    posts, geo, users = (_read_clean(spark, out, e) for e in ENTITIES)
+    posts, geo, users = (_read_clean(spark, out, e, buckets, prefix) for e in ENTITIES)
     joined = {"posts_geo": R.posts_geo_rows(posts, geo),
               "posts_users": R.posts_users_rows(posts, users)}
     for name, df in joined.items():
@@ -96,15 +118,20 @@ def _summary(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count long")
 
 
-def batch_refresh(spark: SparkSession, landing: str, out: str) -> DataFrame:
-    """Full refresh; returns one row per written table with its row count."""
+def batch_refresh(spark: SparkSession, landing: str, out: str, buckets: int | None = None,
+                  table_prefix: str = "") -> DataFrame:
+    """Full refresh; returns one row per written table with its row count.
+
+    With ``buckets`` the cleaned tables are also registered in the session
+    catalog (as ``<table_prefix>clean_posts`` etc.), bucketed and sorted by
+    ``ind``, so every later join on the post key reads co-located buckets.
+    """
     use_utc(spark)
     paths = {}
     for entity in ENTITIES:
-        path = f"{out}/{CLEAN_TABLES[entity]}"
-        CLEANERS[entity](_raw_topic(spark, landing, entity)).write.mode("overwrite").parquet(path)
-        paths[CLEAN_TABLES[entity]] = path
-    paths.update(write_reports(spark, out))
+        cleaned = CLEANERS[entity](_raw_topic(spark, landing, entity))
+        paths[CLEAN_TABLES[entity]] = _write_clean(cleaned, out, entity, buckets, table_prefix)
+    paths.update(write_reports(spark, out, buckets, table_prefix))
     return _summary(spark, paths)
 
 
@@ -160,6 +187,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True, help="folder for cleaned tables and reports")
     parser.add_argument("--incremental", action="store_true")
     parser.add_argument("--checkpoints", help="checkpoint folder for --incremental")
+    parser.add_argument("--buckets", type=int, help="bucket the cleaned tables by ind")
+    parser.add_argument("--table-prefix", default="", help="catalog name prefix with --buckets")
     args = parser.parse_args(argv)
     spark = build_session("feedlens-refresh")
     if args.incremental:
@@ -167,7 +196,7 @@ def main(argv: list[str] | None = None) -> None:
             parser.error("--incremental needs --checkpoints")
         summary = incremental_refresh(spark, args.landing, args.out, args.checkpoints)
     else:
-        summary = batch_refresh(spark, args.landing, args.out)
+        summary = batch_refresh(spark, args.landing, args.out, args.buckets, args.table_prefix)
     for row in summary.collect():
         print(row.asDict())
 

@@ -82,3 +82,30 @@ def test_raw_schemas_have_the_landed_fields(spark, sf0001):
         landed = spark.read.parquet(f"{sf0001}/{table}.parquet").drop("topic_partition")
         assert T.StructType([f for f in landed.schema.fields]).simpleString() == \
             RAW_SCHEMAS[entity].simpleString()
+
+
+def test_bucketed_refresh_joins_without_shuffle(spark, sf0001):
+    from feedlens.plans import reports as R
+    from feedlens.plans.batch import _read_clean
+
+    run = tempfile.mkdtemp(prefix="feedlens-bucketed-")
+    _land(spark, sf0001, f"{run}/landing")
+    prefix = "t" + run.rsplit("-", 1)[-1].lower() + "_"
+    plain = {r.table_name: r.row_count
+             for r in batch_refresh(spark, f"{run}/landing", f"{run}/plain").collect()}
+    bucketed = {r.table_name: r.row_count
+                for r in batch_refresh(spark, f"{run}/landing", f"{run}/bucketed", buckets=4,
+                                       table_prefix=prefix).collect()}
+    assert plain == bucketed
+    for name in REPORTS:
+        assert _rows(spark.read.parquet(f"{run}/plain/{name}")) == \
+            _rows(spark.read.parquet(f"{run}/bucketed/{name}"))
+    posts = _read_clean(spark, f"{run}/bucketed", "posts", 4, prefix)
+    geo = _read_clean(spark, f"{run}/bucketed", "geo", 4, prefix)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = R.posts_geo_rows(posts, geo)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
