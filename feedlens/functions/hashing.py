@@ -8,27 +8,22 @@ from pyspark.sql import functions as F
 _MASK_53 = (1 << 53) - 1
 
 
-def record_digest(*cols: str) -> Column:
+def record_digest(*cols: str, doubles: tuple[str, ...] = ()) -> Column:
     """SHA-256 of a canonical JSON form of the given fields, as 32 bytes.
 
     Two records get the same digest exactly when every field is equal (NULLs
-    equal), up to SHA-256 collisions. Streaming deduplication keys its state
-    on the digest, so state holds 32 bytes per record instead of the record.
+    equal), up to SHA-256 collisions. Fields named in ``doubles`` are
+    floating point: -0.0 and 0.0 compare equal, so both hash as 0.0.
+    Streaming deduplication keys its state on the digest, so state holds 32
+    bytes per record instead of the record.
     """
-    return F.unhex(F.sha2(F.to_json(F.struct(*[_canonical(c) for c in cols])), 256))
+    parts = [_zero(c) if c in doubles else F.col(c) for c in cols]
+    return F.unhex(F.sha2(F.to_json(F.struct(*parts)), 256))
 
 
-def _canonical(name: str) -> Column:
-    """The field as compared by equality: -0.0 and 0.0 are one value."""
+def _zero(name: str) -> Column:
     c = F.col(name)
-    return F.when(c == F.lit(0.0), F.lit(0.0)).otherwise(c).alias(name) if _is_double(name) else c
-
-
-_DOUBLE_FIELDS = {"latitude", "longitude"}
-
-
-def _is_double(name: str) -> bool:
-    return name in _DOUBLE_FIELDS
+    return F.when(c == F.lit(0.0), F.lit(0.0)).otherwise(c).alias(name)
 
 
 def uniform_hash(seed: int, *cols: Column | str) -> Column:

@@ -38,6 +38,13 @@ def record_columns(entity: str) -> list[str]:
     return [f.name for f in RAW_SCHEMAS[entity].fields]
 
 
+def record_key(entity: str):
+    """Digest of a whole raw record of ``entity`` (see ``record_digest``)."""
+    doubles = tuple(f.name for f in RAW_SCHEMAS[entity].fields
+                    if f.dataType.typeName() == "double")
+    return record_digest(*record_columns(entity), doubles=doubles)
+
+
 def drop_landing(df: DataFrame) -> DataFrame:
     """Remove the landing-partition column if present (it is not record data)."""
     return df.drop(LANDING_COLUMN) if LANDING_COLUMN in df.columns else df
@@ -55,7 +62,7 @@ def distinct_records(df: DataFrame, entity: str) -> DataFrame:
     cols = record_columns(entity)
     df = drop_landing(df).select(*cols)
     if df.isStreaming:
-        return (df.withColumn(DIGEST_COLUMN, record_digest(*cols))
+        return (df.withColumn(DIGEST_COLUMN, record_key(entity))
                   .dropDuplicates([DIGEST_COLUMN])
                   .drop(DIGEST_COLUMN))
     return df.dropDuplicates()
@@ -157,8 +164,7 @@ def clean_columns(raw: DataFrame, entity: str, columns) -> DataFrame:
     """
     exprs = CLEAN_EXPRESSIONS[entity]()
     needed = list(dict.fromkeys(f for name in columns for f in exprs[name][1]))
-    cols = record_columns(entity)
-    distinct = (drop_landing(raw).select(record_digest(*cols).alias(DIGEST_COLUMN), *needed)
+    distinct = (drop_landing(raw).select(record_key(entity).alias(DIGEST_COLUMN), *needed)
                 .distinct())
     return _clean_select(distinct, entity, columns)
 
