@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.functions import follower_count_to_int, parse_timestamp
-from feedlens.operators.cleaning import drop_landing
+from feedlens.operators.cleaning import drop_landing, record_key
 from feedlens.schemas import LANDING_COLUMN, PLACEHOLDERS
 
 
@@ -58,15 +58,17 @@ def column_profile(df: DataFrame, table_name: str,
           for c in ("rows", "null_count", "empty_count", "placeholder_count", "distinct_count")])
 
 
-def duplicate_summary(df: DataFrame, table_name: str, key: str) -> DataFrame:
+def duplicate_summary(df: DataFrame, table_name: str, key: str, entity: str) -> DataFrame:
     """How much repetition a landed table carries.
 
     raw_rows, distinct_records, distinct (non-NULL) keys, keys with two or
     more distinct records, and distinct records landed in more than one
-    topic partition.
+    topic partition. Records are grouped by their digest (with the key and
+    partition beside it), so the shuffle carries ~50 bytes per row rather
+    than whole records.
     """
-    record_cols = [c for c in df.columns if c != LANDING_COLUMN]
-    records = df.groupBy(*record_cols).agg(
+    records = df.select(record_key(entity).alias("_record"), key, LANDING_COLUMN) \
+        .groupBy("_record", key).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct(LANDING_COLUMN).alias("partitions"))
     # NULL keys form one group here; they count as records but not as keys.

@@ -252,7 +252,7 @@ def raw_column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_summary(spark: SparkSession, root: str) -> DataFrame:
-    parts = [Q.duplicate_summary(read_landed(spark, root, e), LANDED_TABLES[e], RAW_KEY[e])
+    parts = [Q.duplicate_summary(read_landed(spark, root, e), LANDED_TABLES[e], RAW_KEY[e], e)
              for e in ENTITIES]
     return reduce(DataFrame.unionByName, parts)
 
@@ -351,9 +351,12 @@ def sample_aligned(spark: SparkSession, root: str, fraction: float = 0.1,
 def stratified_sample_by_category(spark: SparkSession, root: str, fraction: float = 0.05,
                                   seed: int = 7) -> DataFrame:
     use_utc(spark)
-    records = distinct_records(read_landed(spark, root, POSTS), POSTS)
-    kept = bernoulli_by_content(records, record_columns(POSTS), fraction, seed)
-    return clean_post_columns(kept)
+    # A record's fate depends only on its content, so every copy of it is
+    # kept or dropped together: sample the raw rows first, then deduplicate
+    # only the sample.
+    raw = read_landed(spark, root, POSTS)
+    kept = bernoulli_by_content(raw, record_columns(POSTS), fraction, seed)
+    return clean_post_columns(distinct_records(kept, POSTS))
 
 
 def sql_over_views(spark: SparkSession, root: str,
