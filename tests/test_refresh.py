@@ -109,3 +109,16 @@ def test_bucketed_refresh_joins_without_shuffle(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_landed_messages_read_back_through_the_refresh(spark, sf0001):
+    from feedlens.plans import jobs
+    from feedlens.schemas import RAW_POST_SCHEMA
+
+    run = tempfile.mkdtemp(prefix="feedlens-landed-")
+    records = jobs.land_topic_messages(spark, sf0001, landing=f"{run}/landing", partitions=2)
+    batch_refresh(spark, f"{run}/landing", f"{run}/out")
+    posts = records.where(F.col("topic") == TOPIC_NAMES["posts"]) \
+        .select(F.from_json("record", RAW_POST_SCHEMA).alias("r")).select("r.*")
+    assert _rows(spark.read.parquet(f"{run}/out/clean_posts")) == _rows(clean_posts(posts))
+    assert spark.read.parquet(f"{run}/out/clean_posts").count() > 0
