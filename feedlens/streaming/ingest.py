@@ -31,9 +31,11 @@ def read_record_stream(spark: SparkSession, path: str | None = None, fmt: str =
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream rows (sequence_number, stream_name, ..., data) from the earliest one.
 
-    File formats read ``path`` with the fixed stream-row schema; a broker
-    format (e.g. ``kafka`` with ``startingOffsets=earliest``) takes its
-    options instead and must provide the same columns.
+    File formats read ``path`` with the fixed stream-row schema. With
+    ``kafka`` (topics named like the streams, ``startingOffsets=earliest``)
+    the broker's columns are mapped onto the stream-row columns: topic to
+    stream name, partition to shard, key to partition key, record timestamp
+    to arrival time and value to the payload.
     """
     reader = spark.readStream.format(fmt).options(**dict(options or {}))
     if fmt in ("parquet", "json", "orc"):
@@ -41,7 +43,15 @@ def read_record_stream(spark: SparkSession, path: str | None = None, fmt: str =
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         reader = reader.option("latestFirst", "false")
-    return reader.load(path) if path else reader.load()
+    rows = reader.load(path) if path else reader.load()
+    if fmt == "kafka":
+        rows = rows.select(
+            F.col("offset").alias("sequence_number"), F.col("topic").alias("stream_name"),
+            F.col("partition").cast("string").alias("shard_id"),
+            F.col("key").cast("string").alias("partition_key"),
+            F.col("timestamp").alias("approximate_arrival_timestamp"),
+            F.col("value").alias("data"))
+    return rows
 
 
 def rows_of(rows: DataFrame, entity: str) -> DataFrame:
@@ -108,3 +118,35 @@ def run_until_done(queries) -> None:
         q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(str(q.exception()))
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the three ingest queries until stopped (or once over what is available)."""
+    import argparse
+
+    from feedlens.session import build_session
+
+    parser = argparse.ArgumentParser(description="Ingest post, geo and user streams.")
+    parser.add_argument("--source", help="path of the stream rows (file formats)")
+    parser.add_argument("--source-format", default="parquet")
+    parser.add_argument("--option", action="append", default=[],
+                        help="source option as key=value (repeatable)")
+    parser.add_argument("--tables", required=True, help="folder of the cleaned tables")
+    parser.add_argument("--checkpoints", required=True, help="folder of the checkpoints")
+    parser.add_argument("--sink-format", default="parquet")
+    parser.add_argument("--available-now", action="store_true",
+                        help="process what is there, then stop")
+    args = parser.parse_args(argv)
+    options = dict(o.split("=", 1) for o in args.option)
+    spark = build_session("feedlens-ingest")
+    trigger = {"availableNow": True} if args.available_now else None
+    queries = ingest_all(spark, args.source, args.tables, args.checkpoints, fmt=args.sink_format,
+                         source_fmt=args.source_format, source_options=options, trigger=trigger)
+    if args.available_now:
+        run_until_done(queries)
+    else:
+        spark.streams.awaitAnyTermination()
+
+
+if __name__ == "__main__":
+    main()
