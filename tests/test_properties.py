@@ -34,7 +34,7 @@ count_texts = st.lists(st.one_of(st.none(), st.text(alphabet="0123456789kKM.,+-
                        min_size=1, max_size=60)
 
 
-@settings(max_examples=8, deadline=None)
+@settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(count_texts)
 def test_follower_count_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
@@ -50,7 +50,7 @@ time_texts = st.lists(st.one_of(
     st.text(alphabet="0123456789-: T/", max_size=20), st.none()), min_size=1, max_size=60)
 
 
-@settings(max_examples=8, deadline=None)
+@settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(time_texts)
 def test_time_rule(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
@@ -58,7 +58,7 @@ def test_time_rule(spark, texts):
     assert got == [expected_time(t) for t in texts]
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.one_of(st.none(), st.text(alphabet="ab ,\t", max_size=15)),
                 min_size=1, max_size=40))
 def test_tag_set_rule(spark, texts):
