@@ -7,22 +7,30 @@ import pytest
 from feedlens.session import checkpoint_root
 
 
-class _Conf:
+class _SparkConf:
+    """Like SparkConf: a missing key gives the default."""
+
     def __init__(self, values):
         self.values = values
 
     def get(self, key, default=None):
-        if key in self.values:
-            return self.values[key]
-        if default is None:
-            raise KeyError(key)
-        return default
+        return self.values.get(key, default)
+
+
+class _RuntimeConf:
+    """Like the session's runtime conf: a missing key without default raises."""
+
+    def __init__(self, values):
+        self.values = values
+
+    def get(self, key):
+        return self.values[key]
 
 
 class _Context:
     def __init__(self, master, values):
         self.master = master
-        self._conf = _Conf(values)
+        self._conf = _SparkConf(values)
         self.checkpoint = None
 
     def getConf(self):
@@ -38,7 +46,7 @@ class _Context:
 class _Session:
     def __init__(self, master, values=None):
         self.sparkContext = _Context(master, values or {})
-        self.conf = _Conf(values or {})
+        self.conf = _RuntimeConf(values or {})
 
 
 def test_configured_folder_is_used():
