@@ -50,8 +50,8 @@ def kmeans_hotspots(points: DataFrame, k: int = 8, seed: int = 1, max_iter: int
             new.append(new[-1])
         if missing:
             # Re-seed empty clusters with the points farthest from their centres.
-            far = (assigned.orderBy(F.desc("_dist"), "lat", "lon").select("lat", "lon")
-                   .distinct().limit(len(missing)).collect())
+            far = (assigned.groupBy("lat", "lon").agg(F.max("_dist").alias("d"))
+                   .orderBy(F.desc("d"), "lat", "lon").limit(len(missing)).collect())
             for i, r in zip(missing, far):
                 new[i] = (r["lat"], r["lon"])
             centres = new

@@ -177,3 +177,12 @@ def test_near_duplicates_against_brute_force(spark, sf0001):
     assert strong and all(p in got for p in strong)
     assert ("m-1", "m-2") in got and ("m-1", "m-3") in got
     assert not any("c-" in a or "c-" in b for a, b in got)
+
+
+def test_kmeans_refills_empty_clusters(spark):
+    # Two far-apart groups of identical points and k = 3: seeding can leave a
+    # cluster empty; it must be refilled from the farthest points.
+    pts = [(0.0, 0.0)] * 50 + [(50.0, 50.0)] * 50 + [(0.0, 1.0)] * 5
+    out = kmeans_hotspots(spark.createDataFrame(pts, "lat double, lon double"), k=3, seed=3) \
+        .toPandas()
+    assert len(out) == 3 and (out.points > 0).all() and out.points.sum() == len(pts)
