@@ -33,12 +33,15 @@ def kmeans_hotspots(points: DataFrame, k: int = 8, seed: int = 1, max_iter: int
     vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(pts)
     model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=20).fit(vec)
     centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
-    stats = None
-    for _ in range(max_iter):
-        assigned = _assign(pts, centres)
-        rows = assigned.groupBy("cluster_id").agg(
+
+    def summarise(cs):
+        return _assign(pts, cs).groupBy("cluster_id").agg(
             F.avg("lat").alias("lat"), F.avg("lon").alias("lon"),
             F.count(F.lit(1)).alias("n")).collect()
+
+    stats = None
+    for _ in range(max_iter):
+        rows = summarise(centres)
         found = {r["cluster_id"]: r for r in rows}
         new = []
         for i in range(len(centres)):
@@ -50,16 +53,19 @@ def kmeans_hotspots(points: DataFrame, k: int = 8, seed: int = 1, max_iter: int
             new.append(new[-1])
         if missing:
             # Re-seed empty clusters with the points farthest from their centres.
+            assigned = _assign(pts, centres)
             far = (assigned.groupBy("lat", "lon").agg(F.max("_dist").alias("d"))
                    .orderBy(F.desc("d"), "lat", "lon").limit(len(missing)).collect())
             for i, r in zip(missing, far):
                 new[i] = (r["lat"], r["lon"])
-            centres = new
+            centres, stats = new, None
             continue
         shift = max(abs(a - c) + abs(b - d) for (a, b), (c, d) in zip(new, centres))
         centres, stats = new, rows
         if shift <= tol:
             break
+    if stats is None or len(stats) < len(centres):
+        stats = summarise(centres)
     out = [(int(r["cluster_id"]), float(r["lat"]), float(r["lon"]), int(r["n"]))
            for r in sorted(stats or [], key=lambda r: r["cluster_id"])]
     return spark.createDataFrame(
