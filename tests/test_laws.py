@@ -186,3 +186,25 @@ def test_kmeans_refills_empty_clusters(spark):
     out = kmeans_hotspots(spark.createDataFrame(pts, "lat double, lon double"), k=3, seed=3) \
         .toPandas()
     assert len(out) == 3 and (out.points > 0).all() and out.points.sum() == len(pts)
+
+
+def test_geo_hotspots_laws_on_landed_rows(spark, sf001):
+    from feedlens.functions import valid_coordinates
+
+    out = jobs.geo_kmeans_hotspots(spark, sf001, k=8).toPandas().sort_values("cluster_id")
+    geo = jobs.clean_geo(spark, sf001).where(valid_coordinates("coordinates"))
+    p = pd.DataFrame([tuple(r.coordinates) for r in geo.select("coordinates").collect()],
+                     columns=["lat", "lon"]).to_numpy()
+    assert list(out.cluster_id) == list(range(8)) and out.points.sum() == len(p)
+    c = out[["center_lat", "center_lon"]].to_numpy()
+    d = ((p[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+    best = d.min(axis=1)
+    for i, row in enumerate(out.itertuples()):
+        # Each point sits in a cluster whose centre is nearest (ties either way).
+        members = p[(d[:, i] <= best + 1e-9)]
+        assert len(members) >= row.points > 0
+    nearest = d.argmin(axis=1)
+    for i, row in enumerate(out.itertuples()):
+        members = p[nearest == i]
+        assert abs(members[:, 0].mean() - row.center_lat) < 1e-6
+        assert abs(members[:, 1].mean() - row.center_lon) < 1e-6
