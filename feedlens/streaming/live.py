@@ -181,3 +181,30 @@ def start_category_counts_by_arrival_hour(first_copies: DataFrame, root: str, ch
 
     return start_counts(first_copies, root, ["arrival_hour", "category"], "post_count",
                         HOUR_CATEGORY_SCHEMA, checkpoint, batch_counts, trigger)
+
+
+def enrich_streams(spark: SparkSession, posts_path: str, geo_path: str,
+                   users_path: str) -> DataFrame:
+    """Chained stream-stream joins: each post with its place, time and uploader.
+
+    Same rows and columns as the batch ``posts_enriched`` over the final
+    tables; like the two-way join it keeps all rows in join state, so a
+    triple is emitted whenever its last row arrives.
+    """
+    from feedlens.functions import age_group
+
+    posts = read_table_stream(spark, posts_path, CLEAN_POST_SCHEMA) \
+        .select("ind", "unique_id", "title", "category", "poster_name", "follower_count",
+                "is_image_or_video").where(F.col("ind").isNotNull())
+    geo = read_table_stream(spark, geo_path, CLEAN_GEO_SCHEMA) \
+        .select(F.col("ind").alias("g_ind"), "country", "coordinates",
+                F.col("timestamp").alias("post_time")).where(F.col("g_ind").isNotNull())
+    users = read_table_stream(spark, users_path, CLEAN_USER_SCHEMA) \
+        .select(F.col("ind").alias("u_ind"), "user_name", "age", "date_joined") \
+        .where(F.col("u_ind").isNotNull())
+    joined = posts.join(geo, posts["ind"] == geo["g_ind"], "inner") \
+        .join(users, F.col("ind") == users["u_ind"], "inner")
+    return joined.select(
+        "ind", "unique_id", "title", "category", "poster_name", "follower_count",
+        "is_image_or_video", "country", "coordinates", "post_time", "user_name", "age",
+        age_group("age").alias("age_group"), "date_joined")
