@@ -191,3 +191,37 @@ def test_quarantine_keeps_bad_payloads_out_of_the_cleaned_table(spark):
     assert bad == {2: "malformed", 3: "bad_key"}
     clean = spark.read.schema(CLEAN_POST_SCHEMA).parquet(f"{files.root}/clean").collect()
     assert [r.ind for r in clean] == [1]
+
+
+def user_payload(ind, age=30):
+    return json.dumps({"ind": ind, "first_name": "Ann", "last_name": "Lee", "age": age,
+                       "date_joined": "2016-01-01 00:00:00"}).encode()
+
+
+def test_live_enriched_join_matches_batch_enrichment(spark):
+    from feedlens.operators.cleaning import clean_geo, clean_users
+    from feedlens.operators.joins import enrich
+    from feedlens.schemas import CLEAN_USER_SCHEMA
+
+    files = StreamFiles(spark)
+    files.add([("socialfeed-pin", post_payload(1), 0), ("socialfeed-user", user_payload(2), 1)])
+    files.add([("socialfeed-geo", geo_payload(1), 2), ("socialfeed-pin", post_payload(2), 3),
+               ("socialfeed-user", user_payload(1, 17), 4)])
+    files.add([("socialfeed-geo", geo_payload(2, "B"), 5), ("socialfeed-pin", post_payload(3), 6),
+               ("socialfeed-user", user_payload(1, 60), 7)])
+    for entity in ("posts", "geo", "users"):
+        q = start_ingest(files.stream(), entity, f"{files.root}/{entity}",
+                         f"{files.root}/{entity}-ck", trigger=NOW)
+        run_until_done([q])
+    joined = live.enrich_streams(spark, f"{files.root}/posts", f"{files.root}/geo",
+                                 f"{files.root}/users")
+    _run_to_table(joined, f"{files.root}/enriched")
+    got = spark.read.parquet(f"{files.root}/enriched")
+    raw = spark.read.parquet(files.src)
+    posts = clean_posts(decode_payload(rows_of(raw, "posts"), "posts"))
+    geo = clean_geo(decode_payload(rows_of(raw, "geo"), "geo"))
+    users = clean_users(decode_payload(rows_of(raw, "users"), "users"))
+    want = enrich(posts, geo, users)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    assert got.count() == 3
+    assert spark.read.schema(CLEAN_USER_SCHEMA).parquet(f"{files.root}/users").count() == 3
