@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedlens.llm.html_text import extract_text
 from feedlens.llm.mixing import mix_sources
 from feedlens.llm.piece_codec import encode_documents
+from feedlens.llm.repeats import remove_repeats
 from feedlens.llm.token_counts import count_tokens
 from feedlens.llm.toxicity import learn_lexicon, score_toxicity
 from feedlens.sources.tables import read_table
@@ -53,3 +54,9 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document, and whether they exceed one training sequence."""
     counts = count_tokens(read_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once passages that occur earlier are cut."""
+    cut = remove_repeats(read_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
