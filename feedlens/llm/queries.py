@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.html_text import extract_text
+from feedlens.llm.jaccard_join import near_duplicate_groups
 from feedlens.llm.mixing import mix_sources
 from feedlens.llm.piece_codec import encode_documents
 from feedlens.llm.repeats import remove_repeats
@@ -60,3 +61,8 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document once passages that occur earlier are cut."""
     cut = remove_repeats(read_table(spark, root, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose five-word shingles are four fifths the same."""
+    return near_duplicate_groups(read_table(spark, root, "documents"))
