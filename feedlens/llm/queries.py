@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.llm.hamming_search import nearest_codes, sign_codes
 from feedlens.llm.html_text import extract_text
 from feedlens.llm.jaccard_join import near_duplicate_groups
+from feedlens.llm.license_scan import scan_licenses
 from feedlens.llm.mixing import mix_sources
 from feedlens.llm.piece_codec import encode_documents
+from feedlens.llm.projection_forest import nearest_vectors
 from feedlens.llm.repeats import remove_repeats
 from feedlens.llm.token_counts import count_tokens
 from feedlens.llm.toxicity import learn_lexicon, score_toxicity
@@ -66,3 +69,20 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose five-word shingles are four fifths the same."""
     return near_duplicate_groups(read_table(spark, root, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five most similar vectors to every fiftieth one."""
+    vectors = read_table(spark, root, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License notices in all documents, with coverage and place."""
+    return scan_licenses(read_table(spark, root, "documents"))
+
+
+def nearest_sign_codes(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest sign codes to every hundredth vector's."""
+    codes = sign_codes(read_table(spark, root, "embeddings"))
+    return nearest_codes(codes, codes.where("vec_id % 100 = 0"), k=10)

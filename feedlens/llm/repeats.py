@@ -258,3 +258,22 @@ def remove_repeats(docs: DataFrame, length: int = 100, seed: int = 32) -> DataFr
     return (docs.select("doc_id", text_or_empty().alias("text")).join(spans, "doc_id", "left")
             .select("doc_id", "text", "begins", "ends")
             .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+
+
+def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+    """``docs`` with repeated passages cut from ``text`` and ``n_chars`` counted anew; other columns stay.
+
+    Bytes of characters that a cut went through are left out. Documents of which
+    nothing is left are dropped; those empty from the start stay.
+    """
+
+    @F.pandas_udf("string")
+    def readable(kept: pd.Series) -> pd.Series:
+        return kept.map(lambda b: bytes(b).decode(errors="ignore"))
+
+    cut = (remove_repeats(docs, length).where("n_removed > 0")
+           .select("doc_id", readable("kept").alias("rest")))
+    joined = docs.join(cut, "doc_id", "left").where("rest IS NULL OR rest != ''")
+    text = F.coalesce("rest", "text")
+    return joined.withColumns({"text": text, "n_chars": F.when(F.col("rest").isNull(), F.col("n_chars"))
+                               .otherwise(F.length("rest").cast("long"))}).select(docs.columns)

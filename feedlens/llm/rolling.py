@@ -15,6 +15,14 @@ import pyarrow as pa
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+
+#: Bytes that separate words: ASCII white space, or all ASCII but letters and digits.
+SPACES = np.zeros(256, bool)
+SPACES[[9, 10, 11, 12, 13, 32]] = True
+PUNCTUATION = np.array([c < 128 and not chr(c).isalnum() for c in range(256)])
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Every bit of the result depends on every bit of ``x``."""
@@ -67,3 +75,26 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data = texts.buffers()[2]
     whole = np.frombuffer(data, np.uint8) if data is not None and data.size else np.empty(0, np.uint8)
     return whole[offsets[0]:offsets[-1]], offsets - offsets[0]
+
+
+def word_hashes(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray
+                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin, end and hash of each word of the texts that ``bounds`` cuts ``data`` into; A-Z count as a-z."""
+    part = _LOWER[data]
+    gap = np.ones(len(part) + 1, bool)
+    gap[:-1] = separators[part]
+    before = np.append(True, gap[:-1])
+    before[bounds[:-1]] = True  # a text's first byte begins a word, whatever stands before it
+    after = np.append(gap[1:], True)[:len(part)]
+    after[bounds[1:][bounds[1:] > 0] - 1] = True
+    begins = np.flatnonzero(before & ~gap)
+    ends = np.flatnonzero(after & ~gap[:-1]) + 1
+    return begins, ends, RunningHash(part).of(begins, ends)
+
+
+def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Hash of each run of ``length`` neighbouring words."""
+    out = hashes[:max(0, len(hashes) - length + 1)].copy()
+    for k in range(1, length):
+        out = mix(out) + hashes[k:k + len(out)]
+    return mix(out)
