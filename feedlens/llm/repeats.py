@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.rolling import RunningHash, mix, sliding, text_buffer
+from feedlens.llm.rolling import RunningHash, mix, packed, sliding, text_buffer, unpacked
 from feedlens.llm.suffix_array import suffix_array
 from feedlens.llm.tables import stored, text_or_empty
 
@@ -64,21 +64,6 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int, seed: int
         yield at + low, seeds[at], reach, left, right
 
 
-def _packed(frame: dict[str, np.ndarray], bucket: np.ndarray) -> pd.DataFrame:
-    """One row for each bucket with its values as bytes, so that few rows are shuffled."""
-    order = np.argsort(bucket, kind="stable")
-    buckets, starts = np.unique(bucket[order], return_index=True)
-    ends = np.append(starts[1:], len(order))
-    columns = {name: np.ascontiguousarray(values[order]) for name, values in frame.items()}
-    return pd.DataFrame({"bucket": buckets.astype(np.int64)} | {
-        name: [values[a:b].tobytes() for a, b in zip(starts, ends, strict=True)]
-        for name, values in columns.items()})
-
-
-def _unpacked(column: pd.Series, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column), kind)
-
-
 def shared_starts(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray,
                   length: int, seed: int) -> np.ndarray:
     """Which strings around anchors start earlier too: a boolean for each anchor and distance before it.
@@ -148,13 +133,13 @@ def repeated_spans(docs: DataFrame, length: int = 100, seed: int = 32) -> DataFr
             bucket = np.concatenate([mix(seeds[ahead]), mix(place[known].astype(np.uint64))]) % np.uint64(n_buckets)
             sent = np.concatenate([ahead, known])
             none = np.zeros(len(known), np.uint64)
-            yield pa.RecordBatch.from_pandas(_packed({
+            yield pa.RecordBatch.from_pandas(packed({
                 "seeds": np.concatenate([seeds[ahead], none]), "reaches": np.concatenate([reaches[ahead], none]),
                 "docs": doc[sent], "places": place[sent]}, bucket), preserve_index=False)
 
     def matched(group: pd.DataFrame) -> pd.DataFrame:
         """Anchors repeated in all their reach, and open ones, whose seed alone is."""
-        seeds, reaches, doc, place = (_unpacked(group[c], kinds[c]) for c in kinds)
+        seeds, reaches, doc, place = (unpacked(group[c], kinds[c]) for c in kinds)
         order = np.lexsort((place, doc, reaches, seeds))
         seeds, reaches, doc, place = seeds[order], reaches[order], doc[order], place[order]
         same_seed = seeds[1:] == seeds[:-1]
@@ -188,20 +173,20 @@ def repeated_spans(docs: DataFrame, length: int = 100, seed: int = 32) -> DataFr
                                  data[np.minimum(at[:, None] + np.arange(length), len(data) - 1)], 0)
                 hashes = mix((right[:, :seed].astype(np.uint64) + np.uint64(1))
                              @ np.array([pow(0x9E3779B97F4A7C15, i, 2**64) for i in range(seed)], np.uint64))
-                yield pa.RecordBatch.from_pandas(_packed({
+                yield pa.RecordBatch.from_pandas(packed({
                     "docs": batch.column(0).to_numpy()[r], "places": p,
                     "n_left": n_left.astype(np.uint8), "n_right": n_right.astype(np.uint8),
                     "left": left.astype(np.uint8), "right": right.astype(np.uint8)},
                     hashes % np.uint64(n_buckets)), preserve_index=False)
 
     def resolved(group: pd.DataFrame) -> pd.DataFrame:
-        doc, place = _unpacked(group["docs"], np.int64), _unpacked(group["places"], np.int64)
+        doc, place = unpacked(group["docs"], np.int64), unpacked(group["places"], np.int64)
         order = np.lexsort((place, doc))
         doc, place = doc[order], place[order]
         found = shared_starts(
-            _unpacked(group["left"], np.uint8).reshape(-1, reach)[order],
-            _unpacked(group["right"], np.uint8).reshape(-1, length)[order],
-            _unpacked(group["n_left"], np.uint8)[order], _unpacked(group["n_right"], np.uint8)[order], length, seed)
+            unpacked(group["left"], np.uint8).reshape(-1, reach)[order],
+            unpacked(group["right"], np.uint8).reshape(-1, length)[order],
+            unpacked(group["n_left"], np.uint8)[order], unpacked(group["n_right"], np.uint8)[order], length, seed)
         # Runs of neighbouring starts make one stretch.
         change = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         which, nearest = np.nonzero(change == 1)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15
@@ -98,3 +99,18 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     for k in range(1, length):
         out = mix(out) + hashes[k:k + len(out)]
     return mix(out)
+
+
+def packed(frame: dict[str, np.ndarray], bucket: np.ndarray) -> pd.DataFrame:
+    """One row for each bucket with its values as bytes, so that few rows are shuffled."""
+    order = np.argsort(bucket, kind="stable")
+    buckets, starts = np.unique(bucket[order], return_index=True)
+    ends = np.append(starts[1:], len(order))
+    columns = {name: np.ascontiguousarray(values[order]) for name, values in frame.items()}
+    return pd.DataFrame({"bucket": buckets.astype(np.int64)} | {
+        name: [values[a:b].tobytes() for a, b in zip(starts, ends, strict=True)]
+        for name, values in columns.items()})
+
+
+def unpacked(column: pd.Series, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column), kind)
