@@ -95,8 +95,8 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] = TEMPLATES,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 300):
+                part = batch.slice(at, 300)
                 data, offsets = text_buffer(part.column(1))
                 begins, ends, hashes = word_hashes(data, offsets, PUNCTUATION)
                 runs = run_hashes(hashes, _RUN)

@@ -136,13 +136,12 @@ def learn_lexicon(labelled: DataFrame, sample: int = 20_000, least_docs: int = 8
         return ToxicLexicon({}, offset=share)
 
     def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for part in (b[i:i + 400] for b in batches for i in range(0, len(b), 400)):
             seen: dict[int, Counter[str]] = {0: Counter(), 1: Counter()}
-            for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
+            for text, toxic in zip(part["text"], part["toxic"], strict=True):
                 words = set(fold(text).split())
                 stems = {f"{w[:k]}*" for w in words for k in STEMS if len(w) >= k}
                 seen[toxic].update(words | stems)
-            # Entries that no toxic text of the batch holds matter only if others have them.
             yield pd.DataFrame([(e, seen[1][e], c) for e, c in seen[0].items()]
                                + [(e, c, 0) for e, c in seen[1].items() if e not in seen[0]],
                                columns=["entry", "bad", "good"])
