@@ -13,8 +13,10 @@ tasks remember those that they have seen.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from itertools import chain
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ SPACE = "▁"
 _NORMAL, _UNKNOWN, _USER_DEFINED, _BYTE = 1, 2, 4, 6
 _STRETCH = re.compile(rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # Stretches that a task remembers, and the longest one worth remembering.
-_REMEMBERED, _SHORT = 1_000_000, 48
+_REMEMBERED, _SHORT = 250_000, 48
 
 
 class PieceCodec:
@@ -44,6 +46,8 @@ class PieceCodec:
         self.prefix = SPACE if proto.normalizer_spec.add_dummy_prefix else ""
         self.pieces = {p.piece: (i, p.score) for i, p in enumerate(proto.pieces)
                        if p.type in (_NORMAL, _USER_DEFINED)}
+        # Every beginning of a piece, so that a search stops where no longer piece can follow.
+        self.begun = {p[:k]: None for p in self.pieces for k in range(1, len(p))} | self.pieces
         self.longest = max(map(len, self.pieces), default=1)
         self.separable = not any(re.search(rf"[^{SPACE}]{SPACE}", p) for p in self.pieces)
         self.unknown_id = next((i for i, p in enumerate(proto.pieces) if p.type == _UNKNOWN), 0)
@@ -71,7 +75,7 @@ class PieceCodec:
 
         Of paths with equal scores into a boundary, the one with the longest last piece stays.
         """
-        get, longest, n = self.pieces.get, self.longest, len(text)
+        get, longest, n = self.begun.get, self.longest, len(text)
         best: dict[int, tuple[float, int]] = {0: (0.0, -1)}  # boundary: score, boundary before
         committed = furthest = 0
         patience = 4 * longest
@@ -112,13 +116,15 @@ class PieceCodec:
                     patience *= 2
             score = here[0]
             for end in range(start + 1, min(n, start + longest) + 1):
-                piece = get(text[start:end])
-                if piece is not None:
+                piece = get(text[start:end], False)
+                if piece:
                     total = score + piece[1]
                 elif end == start + 1:
                     total = score + self.unknown_score
-                else:
+                elif piece is None:
                     continue
+                else:
+                    break
                 known = best.get(end)
                 if known is None or total > known[0]:
                     best[end] = (total, start)
@@ -126,12 +132,39 @@ class PieceCodec:
                         furthest = end
         yield from path(n)
 
+    def segment(self, text: str) -> list[int]:
+        """What ``search`` gives for a text that fits into its window, in which nothing is committed early."""
+        get, n, unknown = self.begun.get, len(text), self.unknown_score
+        scores, before, ids = [-inf] * (n + 1), [0] * (n + 1), [-1] * (n + 1)
+        scores[0] = 0.0
+        for start in range(n):
+            score, end = scores[start], start + 1
+            if score == -inf:
+                continue
+            piece = get(text[start:end], False)
+            if not piece and score + unknown > scores[end]:
+                scores[end], before[end], ids[end] = score + unknown, start, -1
+            while piece is not False:
+                if piece and score + piece[1] > scores[end]:
+                    scores[end], before[end], ids[end] = score + piece[1], start, piece[0]
+                if end == n:
+                    break
+                end += 1
+                piece = get(text[start:end], False)
+        out, end = [], n
+        while end:
+            start = before[end]
+            out += (ids[end],) if ids[end] >= 0 else self._ids_of(text, start, end)[::-1]
+            end = start
+        return out[::-1]
+
     def _remember(self, stretch: str) -> bytes:
-        ids = np.fromiter(self.search(stretch), np.int32).tobytes()
-        if len(stretch) <= _SHORT:
-            if len(self.seen) >= _REMEMBERED:
-                self.seen.clear()
-            self.seen[stretch] = ids
+        if len(stretch) > _SHORT:
+            return np.fromiter(self.search(stretch), np.int32).tobytes()
+        ids = array("i", self.segment(stretch)).tobytes()
+        if len(self.seen) >= _REMEMBERED:
+            self.seen.clear()
+        self.seen[stretch] = ids
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:
