@@ -246,7 +246,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, seed: int = 32) -> DataFr
 
 
 def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
-    """``docs`` with repeated passages cut from ``text`` and ``n_chars`` counted anew; other columns stay.
+    """``docs`` with repeated passages cut from ``text``, and ``n_chars``, if there, counted anew; other columns stay.
 
     Bytes of characters that a cut went through are left out. Documents of which
     nothing is left are dropped; those empty from the start stay.
@@ -257,8 +257,9 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         return kept.map(lambda b: bytes(b).decode(errors="ignore"))
 
     cut = (remove_repeats(docs, length).where("n_removed > 0")
-           .select("doc_id", readable("kept").alias("rest")))
-    joined = docs.join(cut, "doc_id", "left").where("rest IS NULL OR rest != ''")
-    text = F.coalesce("rest", "text")
-    return joined.withColumns({"text": text, "n_chars": F.when(F.col("rest").isNull(), F.col("n_chars"))
-                               .otherwise(F.length("rest").cast("long"))}).select(docs.columns)
+           .select("doc_id", readable("kept").alias("_rest")))
+    joined = docs.join(cut, "doc_id", "left").where("_rest IS NULL OR _rest != ''")
+    changed = {"text": F.coalesce("_rest", "text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.coalesce(F.length("_rest").cast("long"), "n_chars")
+    return joined.withColumns(changed).select(docs.columns)
