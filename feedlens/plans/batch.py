@@ -38,6 +38,7 @@ from feedlens.schemas import (
     USERS,
 )
 from feedlens.session import build_session, path_exists, use_utc
+from feedlens.sources.tables import KEEP_LATE_FILES
 from feedlens.sources.topics import PARTITION_COLUMN, read_topic, topic_path
 
 CLEAN_TABLES = {POSTS: "clean_posts", GEO: "clean_geo", USERS: "clean_users"}
@@ -154,7 +155,7 @@ def incremental_refresh(spark: SparkSession, landing: str, out: str, checkpoints
                               + [T.StructField(PARTITION_COLUMN, T.IntegerType())])
         if not path_exists(spark, folder):
             continue
-        stream = spark.readStream.schema(schema).option("latestFirst", "false").json(folder)
+        stream = spark.readStream.schema(schema).options(**KEEP_LATE_FILES).json(folder)
         merged = _COLUMN_CLEANERS[entity](distinct_records(stream.drop(PARTITION_COLUMN), entity))
         queries.append(merged.writeStream.format("parquet").outputMode("append")
                        .option("path", f"{out}/{CLEAN_TABLES[entity]}")

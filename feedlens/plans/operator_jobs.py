@@ -78,38 +78,24 @@ def bucket_age(spark: SparkSession, root: str) -> DataFrame:
     return read_landed(spark, root, USERS).select("ind", "age", age_group("age").alias("age_group"))
 
 
-# Top category per age band as one statement of chained CTEs:
-# join -> band -> count -> rank.
-CTE_TOP_CATEGORY_BY_AGE_GROUP = """
-WITH joined AS (
-  SELECT u.age, p.category
-  FROM pin AS p JOIN user AS u ON p.ind = u.ind
-), banded AS (
-  SELECT CASE WHEN age BETWEEN 18 AND 24 THEN '18-24'
-              WHEN age BETWEEN 25 AND 35 THEN '25-35'
-              WHEN age BETWEEN 36 AND 50 THEN '36-50'
-              WHEN age > 50 THEN '50+' END AS band,
-         category
-  FROM joined
-), counted AS (
-  SELECT band, category, COUNT(category) AS n
-  FROM banded
-  GROUP BY band, category
-), ranked AS (
-  SELECT band, category, n,
-         ROW_NUMBER() OVER (PARTITION BY band ORDER BY n DESC, category ASC NULLS LAST) AS position
-  FROM counted
+# Busy countries and how many of their posts are videos: place the posts, count
+# them, and keep the countries above the mean of all.
+BUSY_COUNTRIES = """
+WITH placed AS (
+  SELECT geo.country, pin.is_image_or_video = 'video' AS is_video
+  FROM pin JOIN geo USING (ind)
+  WHERE geo.country IS NOT NULL
+), totals AS (
+  SELECT country, count(*) AS posts, count_if(is_video) AS videos FROM placed GROUP BY country
 )
-SELECT band AS age_group, category, n AS category_count
-FROM ranked
-WHERE position = 1
+SELECT totals.* FROM totals WHERE posts > (SELECT avg(posts) FROM totals)
 """
 
 
 def cte_subquery(spark: SparkSession, root: str) -> DataFrame:
-    """The top category per age band written as SQL with chained CTEs over the views."""
+    """Countries with more posts than the average one, in SQL with chained CTEs over the views."""
     register_views(*(cleaned(spark, root, e) for e in (POSTS, GEO, USERS)))
-    return spark.sql(CTE_TOP_CATEGORY_BY_AGE_GROUP)
+    return spark.sql(BUSY_COUNTRIES)
 
 
 # Scalar functions

@@ -309,12 +309,13 @@ def approx_distinct_posters_by_country(posts: DataFrame, geo: DataFrame,
 
     The sketch (about 0.8% standard error at ``lg_config_k`` 14) keeps small
     counts exact in its list mode; per-partition sketches merge, so the cost
-    stays flat however large the history grows.
+    stays flat however large the history grows. Sketches leave out empty texts,
+    so names are counted behind a constant character.
     """
     return (_posts_geo(posts, geo, ["poster_name"], ["country"])
             .groupBy("country")
             .agg(F.count(F.lit(1)).alias("post_count"),
-                 F.hll_sketch_estimate(F.hll_sketch_agg("poster_name", lg_config_k))
+                 F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "poster_name"), lg_config_k))
                  .cast("double").alias("poster_count_estimate")))
 
 

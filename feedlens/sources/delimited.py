@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = False) -> DataFrame:
     """Rows of delimited files under ``path``; columns named by the header, all strings.
 
     No schema inference: every value stays the text it was written as. An
     unquoted empty field is NULL and a quoted empty field is ''. Quoted
-    values may span lines.
+    values may span lines only with ``multi_line``, which reads every file in
+    one task; other files are split.
     """
     # The parser yields unquoted empty fields as the null marker and quoted
     # ones as ''; a marker no text contains keeps the two apart.
@@ -20,7 +21,7 @@ def read_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
             .option("emptyValue", "")
             .option("sep", sep)
             .option("inferSchema", "false")
-            .option("multiLine", "true")
+            .option("multiLine", str(multi_line).lower())
             .option("escape", '"')
             .csv(path))
 
@@ -29,6 +30,8 @@ def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write ``df`` as delimited text with a header; NULL as an empty field, '' quoted."""
     (df.write.mode("overwrite")
      .option("header", "true")
+     .option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false")
      .option("sep", sep)
      .option("escape", '"')
      .csv(path))

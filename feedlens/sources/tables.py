@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlens.schemas import LANDED_TABLES
 
 
+# A stream over files skips files older than this; arriving late must not lose rows.
+KEEP_LATE_FILES = {"latestFirst": "false", "maxFileAge": "36500d"}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

@@ -63,14 +63,16 @@ def unwrap_messages(messages: DataFrame) -> DataFrame:
         key.try_cast("long").alias("ind"), record.alias("record"))
 
 
-def land_records(records: DataFrame, root: str, partitions: int = 1,
-                 topics=tuple(TOPIC_NAMES.values())) -> None:
+def land_records(records: DataFrame, root: str, partitions: int = 1, topics=None) -> None:
     """Append unwrapped records as JSON lines under ``<root>/topics/<topic>/partition=<n>/``.
 
     The topic partition is a hash of the record key, so one key always lands
-    in the same partition. Each known topic is written by its own job with
-    the topic filter pushed into the scan.
+    in the same partition. Each topic is written by its own job with the
+    topic filter pushed into the scan; without ``topics``, all that the records
+    name are landed.
     """
+    if topics is None:
+        topics = sorted(r["topic"] for r in records.select("topic").distinct().collect() if r["topic"])
     part = F.pmod(F.xxhash64("ind"), F.lit(partitions)).cast("int")
     for topic in topics:
         (records.where(F.col("topic") == topic)

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedlens.operators.cleaning import CLEANERS
 from feedlens.plans.delivery import classify_stream_rows
 from feedlens.schemas import ENTITIES, STREAM_NAMES, STREAM_RECORD_SCHEMA
+from feedlens.sources.tables import KEEP_LATE_FILES
 from feedlens.streaming.decode import decode_payload
 
 
@@ -32,17 +33,18 @@ def read_record_stream(spark: SparkSession, path: str | None = None, fmt: str =
     """Stream rows (sequence_number, stream_name, ..., data) from the earliest one.
 
     File formats read ``path`` with the fixed stream-row schema. With
-    ``kafka`` (topics named like the streams, ``startingOffsets=earliest``)
+    ``kafka`` (topics named like the streams)
     the broker's columns are mapped onto the stream-row columns: topic to
     stream name, partition to shard, key to partition key, record timestamp
     to arrival time and value to the payload.
     """
-    reader = spark.readStream.format(fmt).options(**dict(options or {}))
+    first = {"startingOffsets": "earliest"} if fmt == "kafka" else {}
+    reader = spark.readStream.format(fmt).options(**{**first, **(options or {})})
     if fmt in ("parquet", "json", "orc"):
         reader = reader.schema(STREAM_RECORD_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        reader = reader.option("latestFirst", "false")
+        reader = reader.options(**KEEP_LATE_FILES)
     rows = reader.load(path) if path else reader.load()
     if fmt == "kafka":
         rows = rows.select(

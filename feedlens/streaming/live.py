@@ -22,6 +22,7 @@ from feedlens.plans.reports import DEFAULT_JOIN_YEARS
 from feedlens.operators.ranking import top_per_group
 from feedlens.schemas import CLEAN_GEO_SCHEMA, CLEAN_POST_SCHEMA, CLEAN_USER_SCHEMA
 from feedlens.session import delete_path, list_dirs, path_exists
+from feedlens.sources.tables import KEEP_LATE_FILES
 
 _PREFIX = "batch="
 
@@ -53,7 +54,7 @@ def write_version(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_table_stream(spark: SparkSession, path: str, schema) -> DataFrame:
     """A table appended by a streaming file sink, read as a stream of its new rows."""
-    return spark.readStream.schema(schema).option("latestFirst", "false").parquet(path)
+    return spark.readStream.schema(schema).options(**KEEP_LATE_FILES).parquet(path)
 
 
 def merge_counts(previous: DataFrame, batch: DataFrame, keys: list[str],
