@@ -26,7 +26,12 @@ from feedlens.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the lexicon learnt from the labels doesn't hold for toxic."""
+    """Documents that the lexicon learnt from the labels doesn't hold for toxic.
+
+    As the first stage it also sets how many rows Python workers get at once, for
+    the whole session: texts are long, and the workers keep what they once needed.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     labelled = (read_table(spark, root, "documents").select("doc_id", "text")
                 .join(read_table(spark, root, "labels").select("doc_id", "toxic"), "doc_id"))
     scored = score_toxicity(docs, learn_lexicon(labelled))
