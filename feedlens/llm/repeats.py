@@ -28,7 +28,7 @@ from feedlens.llm.suffix_array import suffix_array
 from feedlens.llm.tables import stored, text_or_empty
 
 # Bytes looked at together; long texts take several turns.
-_TURN = 1 << 20
+_TURN = 1 << 18
 _SYMBOL = 25  # bytes to a symbol of the suffix array's string
 
 
