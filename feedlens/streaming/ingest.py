@@ -90,6 +90,19 @@ def start_ingest(rows: DataFrame, entity: str, table_path: str, checkpoint: str,
                    trigger, query_name).start()
 
 
+def start_table_ingest(rows: DataFrame, entity: str, table: str, checkpoint: str,
+                       fmt: str = "parquet", trigger: dict | None = None, path: str | None = None,
+                       exclude_invalid: bool = False) -> StreamingQuery:
+    """Start appending the cleaned records of ``entity`` to the catalog's ``table``.
+
+    The table is created if it isn't there, at ``path`` or in the warehouse.
+    """
+    w = (cleaned_stream(rows, entity, exclude_invalid).writeStream.format(fmt).outputMode("append")
+         .option("checkpointLocation", checkpoint))
+    w = w.option("path", path) if path else w
+    return (w.trigger(**trigger) if trigger else w).toTable(table)
+
+
 def start_quarantine(rows: DataFrame, table_path: str, checkpoint: str, fmt: str = "parquet",
                      trigger: dict | None = None) -> StreamingQuery:
     """Start appending rows whose payload fails validation, with the reason."""

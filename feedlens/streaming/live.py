@@ -68,9 +68,12 @@ def start_counts(stream: DataFrame, root: str, keys: list[str], count_col: str,
                  schema: str, checkpoint: str, batch_counts: Callable[[DataFrame], DataFrame],
                  trigger: dict | None = None,
                  derive: Callable[[DataFrame], DataFrame] | None = None,
-                 derived_root: str | None = None, keep_versions: int = 3) -> StreamingQuery:
+                 derived_root: str | None = None, keep_versions: int = 3,
+                 keep_zero: bool = True) -> StreamingQuery:
     """Keep versioned running counts of a stream (and optionally a report derived from them).
 
+    Without ``keep_zero`` keys whose counts have come down to 0 are left out.
+
     Versions this query run wrote beyond the newest ``keep_versions`` are
     deleted, so a long-running stream does not pile up small files.
     """
@@ -80,6 +83,8 @@ def start_counts(stream: DataFrame, root: str, keys: list[str], count_col: str,
         spark = batch_df.sparkSession
         previous = read_latest(spark, f"{root}/counts", schema, before=batch_id)
         merged = merge_counts(previous, batch_counts(batch_df), keys, count_col)
+        if not keep_zero:
+            merged = merged.where(F.col(count_col) != 0)
         write_version(merged, f"{root}/counts", batch_id)
         written.append(version_path(f"{root}/counts", batch_id))
         if derive is not None:
@@ -173,15 +178,15 @@ def start_users_joined_by_year(spark: SparkSession, users_path: str, root: str,
 HOUR_CATEGORY_SCHEMA = "arrival_hour timestamp, category string, post_count long"
 
 
-def start_category_counts_by_arrival_hour(first_copies: DataFrame, root: str, checkpoint: str,
+def start_category_counts_by_arrival_hour(arrivals: DataFrame, root: str, checkpoint: str,
                                           trigger: dict | None = None) -> StreamingQuery:
-    """Distinct posts per (arrival hour, category), from each record's first arrival."""
+    """Distinct posts per (arrival hour, category), from the changes of ``first_arrivals``."""
     def batch_counts(df: DataFrame) -> DataFrame:
         return df.groupBy(F.date_trunc("hour", "arrival").alias("arrival_hour"), "category") \
-            .agg(F.count(F.lit(1)).cast("long").alias("post_count"))
+            .agg(F.sum("change").cast("long").alias("post_count"))
 
-    return start_counts(first_copies, root, ["arrival_hour", "category"], "post_count",
-                        HOUR_CATEGORY_SCHEMA, checkpoint, batch_counts, trigger)
+    return start_counts(arrivals, root, ["arrival_hour", "category"], "post_count",
+                        HOUR_CATEGORY_SCHEMA, checkpoint, batch_counts, trigger, keep_zero=False)
 
 
 def enrich_streams(spark: SparkSession, posts_path: str, geo_path: str,

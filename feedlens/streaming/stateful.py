@@ -1,11 +1,10 @@
 """Custom per-record state for the post stream.
 
-Two rules depend on the order in which copies of one record arrive, which
-built-in deduplication cannot express exactly when several copies share a
-micro-batch. Both key the state on the record digest (32 bytes per distinct
-record) and run with ``applyInPandasWithState``: Spark shuffles rows by
-digest, keeps the state in the state store and checkpoints it, and the
-Python function sees only one record's copies at a time, in Arrow batches.
+Two rules depend on the arrival times of one record's copies, which built-in
+deduplication doesn't look at. Both key the state on the record digest (32
+bytes per distinct record) and run with ``applyInPandasWithState``: Spark
+shuffles the digest and the few columns asked for, keeps the state in the
+state store and checkpoints it.
 """
 
 from __future__ import annotations
@@ -21,20 +20,26 @@ from feedlens.functions import record_digest
 DIGEST = "_digest"
 
 
-def _with_digest(df: DataFrame, record_cols: list[str]) -> DataFrame:
-    return df.withColumn(DIGEST, record_digest(*record_cols))
+def _by_digest(df: DataFrame, record_cols: list[str], keep_cols: list[str]):
+    return df.select(record_digest(*record_cols).alias(DIGEST), *keep_cols).groupBy(DIGEST)
+
+
+def _micros(time) -> int | None:
+    return None if pd.isna(time) else pd.Timestamp(time).value // 1000
 
 
 def dedup_within_delay(decoded: DataFrame, record_cols: list[str], time_col: str,
                        order_col: str, delay_seconds: int = 3600,
-                       out_cols: tuple[str, ...] = ()) -> DataFrame:
+                       out_cols: tuple[str, ...] = (), late_seconds: int = 7 * 86400) -> DataFrame:
     """Drop copies of a record that arrive within ``delay_seconds`` of its last kept copy.
 
     The first copy is kept; a later copy is dropped when it comes at most
-    ``delay_seconds`` after the last kept one and kept otherwise (becoming
-    the new reference). A record's state is released once the event-time
-    watermark (``time_col`` minus ``delay_seconds``) passes its last kept
-    copy by ``delay_seconds``: any copy still to come would be kept anyway.
+    ``delay_seconds`` after the last kept one and kept otherwise (becoming the
+    new reference). Rows may arrive out of order by ``late_seconds``; Spark
+    discards later ones. A record's state is released once the watermark
+    (``time_col`` minus ``late_seconds``) passes its last kept copy by
+    ``delay_seconds``: any copy still to come would be kept anyway. Copies
+    without a time count as one copy that comes first.
     """
     delay_us = delay_seconds * 1_000_000
     keep_cols = list(dict.fromkeys([order_col, time_col, *out_cols]))
@@ -44,48 +49,53 @@ def dedup_within_delay(decoded: DataFrame, record_cols: list[str], time_col: str
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(batches), ignore_index=True).sort_values([time_col, order_col])
         last = state.get[0] if state.exists else None
+        rows = pd.concat([b[keep_cols] for b in batches], ignore_index=True) \
+            .sort_values([time_col, order_col], na_position="first")
         keep = []
         for t in rows[time_col]:
-            t_us = pd.Timestamp(t).value // 1000
-            if last is None or t_us - last > delay_us:
-                keep.append(True)
+            t_us = _micros(t) or 0
+            keep.append(last is None or t_us - last > delay_us)
+            if keep[-1]:
                 last = t_us
-            else:
-                keep.append(False)
         state.update((last,))
-        state.setTimeoutTimestamp((last + delay_us) // 1000)
-        kept = rows[keep]
-        if len(kept):
-            yield kept[keep_cols]
-
-    return (_with_digest(decoded, record_cols)
-            .withWatermark(time_col, f"{delay_seconds} seconds")
-            .groupBy(DIGEST)
+        state.setTimeoutTimestamp(max((last + delay_us) // 1000, state.getCurrentWatermarkMs()) + 1)
+        if any(keep):
+            yield rows[keep]
+
+    return (_by_digest(decoded.withWatermark(time_col, f"{late_seconds} seconds"), record_cols, keep_cols)
             .applyInPandasWithState(step, schema, "last_kept_us long", "append",
                                     GroupStateTimeout.EventTimeTimeout))
 
 
 def first_arrivals(decoded: DataFrame, record_cols: list[str], time_col: str,
-                   order_col: str, out_cols: tuple[str, ...]) -> DataFrame:
-    """The earliest copy of each distinct record, emitted once, however late copies come.
+                   out_cols: tuple[str, ...]) -> DataFrame:
+    """Changes to the set of distinct records, each placed at its earliest arrival.
 
-    Within a micro-batch the copy with the smallest (time, order) wins; a
-    record already seen in an earlier micro-batch emits nothing.
+    A new record gives one row with ``change`` 1. If a copy that arrived earlier
+    turns up in a later micro-batch, the record moves: -1 at the old time, 1 at
+    the new one. Sums of ``change`` therefore count each record once, at its
+    earliest arrival, whatever the order of its copies. ``out_cols`` are record fields.
     """
-    keep_cols = list(dict.fromkeys([time_col, *out_cols]))
-    schema = decoded.select(*keep_cols).schema
+    keep_cols = [time_col, *out_cols]
+    schema = f"{decoded.select(*keep_cols)._jdf.schema().toDDL()}, change int"
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
+        first = None
+        for batch in batches:
+            both = batch[keep_cols] if first is None else pd.concat([first, batch[keep_cols]])
+            first = both.sort_values(time_col).head(1)
+        at = _micros(first[time_col].iloc[0])
+        if not state.exists:
+            state.update((at,))
+            yield first.assign(change=1)
             return
-        first = rows.sort_values([time_col, order_col]).head(1)
-        state.update((True,))
-        yield first[keep_cols]
-
-    return (_with_digest(decoded, record_cols)
-            .groupBy(DIGEST)
-            .applyInPandasWithState(step, schema, "seen boolean", "append",
+        old = state.get[0]
+        if at is not None and (old is None or at < old):
+            state.update((at,))
+            before = first.assign(**{time_col: pd.Series([old], first.index).astype("datetime64[us]")})
+            yield pd.concat([before.assign(change=-1), first.assign(change=1)])
+
+    return (_by_digest(decoded, record_cols, keep_cols)
+            .applyInPandasWithState(step, schema, "earliest_us long", "append",
                                     GroupStateTimeout.NoTimeout))

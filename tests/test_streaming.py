@@ -137,17 +137,32 @@ def test_first_arrival_counts_each_record_once_in_its_first_hour(spark):
     files = StreamFiles(spark)
     files.add([("socialfeed-pin", post_payload(1), 50), ("socialfeed-pin", post_payload(1), 70),
                ("socialfeed-pin", post_payload(2, "b"), 65)])
-    files.add([("socialfeed-pin", post_payload(1), 130), ("socialfeed-pin", post_payload(3), 10)])
+    files.add([("socialfeed-pin", post_payload(1), 130), ("socialfeed-pin", post_payload(3), 10),
+               ("socialfeed-pin", post_payload(2, "b"), 20)])
     decoded = _decoded(files).withColumnRenamed("approximate_arrival_timestamp", "arrival")
     firsts = stateful.first_arrivals(decoded, record_columns("posts"), "arrival",
-                                     "sequence_number", out_cols=("category", "sequence_number"))
+                                     out_cols=("category",))
     q = live.start_category_counts_by_arrival_hour(firsts, f"{files.root}/live",
                                                    f"{files.root}/ck", trigger=NOW)
     run_until_done([q])
     out = live.read_latest(spark, f"{files.root}/live/counts", live.HOUR_CATEGORY_SCHEMA)
     got = sorted((r.arrival_hour.hour, r.category, r.post_count) for r in out.collect())
-    # Record 3 arrives in the second micro-batch but at minute 10, so hour 0.
-    assert got == [(0, "art", 2), (1, "b", 1)]
+    # Record 3 and an earlier copy of record 2 come in the second micro-batch, both of hour 0.
+    assert got == [(0, "art", 2), (0, "b", 1)]
+
+
+def test_dedup_keeps_first_copies_that_come_late(spark):
+    files = StreamFiles(spark)
+    for k, minute in [(1, 0), (2, 600), (3, 900), (4, 5), (4, 20)]:
+        files.add([("socialfeed-pin", post_payload(k), minute)])
+    # Made-up truncated payloads: all of them decode to one record without values.
+    files.add([("socialfeed-pin", b'{"index": 9, "ti', 901)] * 500)
+    kept = stateful.dedup_within_delay(_decoded(files), record_columns("posts"),
+                                       "approximate_arrival_timestamp", "sequence_number", 3600,
+                                       out_cols=("index",))
+    _run_to_table(kept, f"{files.root}/kept")
+    got = [r["index"] for r in spark.read.parquet(f"{files.root}/kept").collect()]
+    assert sorted(got, key=repr) == [1, 2, 3, 4, None]
 
 
 def test_live_top_category_matches_batch_report(spark):
