@@ -16,6 +16,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+CLUSTERS = "cluster_id int, center_lat double, center_lon double, points long"
+
 
 def _assign(points: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:
     dists = [(F.col("lat") - F.lit(a)) ** 2 + (F.col("lon") - F.lit(b)) ** 2 for a, b in centres]
@@ -27,9 +29,16 @@ def _assign(points: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:
 
 def kmeans_hotspots(points: DataFrame, k: int = 8, seed: int = 1, max_iter: int = 100,
                     tol: float = 1e-9) -> DataFrame:
-    """``k`` clusters of (lat, lon) points: cluster_id, center_lat, center_lon, points."""
+    """``k`` clusters of (lat, lon) points: cluster_id, center_lat, center_lon, points.
+
+    Fewer distinct points than ``k`` give as many clusters. If the centres still move
+    after ``max_iter`` passes, an error says so; no unsettled result is returned.
+    """
     spark = points.sparkSession
     pts = points.select(F.col("lat").cast("double"), F.col("lon").cast("double")).checkpoint()
+    k = min(k, pts.distinct().limit(k).count())
+    if k == 0:
+        return spark.createDataFrame([], CLUSTERS)
     vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(pts)
     model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=20).fit(vec)
     centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
@@ -64,9 +73,10 @@ def kmeans_hotspots(points: DataFrame, k: int = 8, seed: int = 1, max_iter: int
         centres, stats = new, rows
         if shift <= tol:
             break
+    else:
+        raise RuntimeError(f"the centres still move after {max_iter} passes; allow more with max_iter")
     if stats is None or len(stats) < len(centres):
         stats = summarise(centres)
     out = [(int(r["cluster_id"]), float(r["lat"]), float(r["lon"]), int(r["n"]))
            for r in sorted(stats or [], key=lambda r: r["cluster_id"])]
-    return spark.createDataFrame(
-        out, "cluster_id int, center_lat double, center_lon double, points long")
+    return spark.createDataFrame(out, CLUSTERS)

@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from feedlens.operators.clustering import kmeans_hotspots
@@ -188,6 +189,15 @@ def test_kmeans_refills_empty_clusters(spark):
     assert len(out) == 3 and (out.points > 0).all() and out.points.sum() == len(pts)
 
 
+def test_kmeans_says_when_centres_are_unsettled(spark):
+    points = spark.range(2000).selectExpr("rand(1) * 90 AS lat", "rand(2) * 90 AS lon")
+    with pytest.raises(RuntimeError, match="still move"):
+        kmeans_hotspots(points, k=8, max_iter=1, tol=-1.0)
+    few = spark.createDataFrame([(1.0, 2.0), (1.0, 2.0), (3.0, 4.0)], "lat double, lon double")
+    assert sorted(r.points for r in kmeans_hotspots(few, k=8).collect()) == [1, 2]
+    assert kmeans_hotspots(few.limit(0), k=8).count() == 0
+
+
 def test_geo_hotspots_laws_on_landed_rows(spark, sf001):
     from feedlens.functions import valid_coordinates
 

@@ -129,6 +129,17 @@ def test_jdbc_extract_reads_every_row_once_whatever_the_bounds(spark):
         assert got.rdd.getNumPartitions() == n
 
 
+def test_jdbc_ranges_follow_the_keys(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    spark.range(5_000_000, 5_000_400).toDF("ind").write.jdbc(url, "FAR", properties=props)
+    got = read_jdbc(spark, url, "FAR", "ind", num_partitions=4, properties=props)
+    sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and sum(sizes) == 400 and max(sizes) <= 110
+    spark.range(0).toDF("ind").write.jdbc(url, "NOTHING", properties=props)
+    assert read_jdbc(spark, url, "NOTHING", "ind", properties=props).count() == 0
+
+
 def test_landed_topic_drops_partition_column(spark):
     landing = tempfile.mkdtemp(prefix="feedlens-topic-")
     df = spark.createDataFrame([(1, "u", None, None, None, None, None, None, None, 1, None, None, 0),

@@ -47,6 +47,17 @@ def test_near_duplicates_take_one_word_and_edited_posts(spark):
     assert got and all((r.unique_id_a, r.unique_id_b) == ("p2", "p3") for r in got)
 
 
+def test_near_duplicates_connect_a_large_group(spark):
+    words = [f"w{i}" for i in range(40)]
+    rows = [(f"p{i:02}", " ".join([*words[:i], "edited", *words[i + 1:]]), None) for i in range(30)]
+    pairs = near_duplicates(spark.createDataFrame(rows, "unique_id string, title string, description string"))
+    group = {r[0]: {r[0]} for r in rows}
+    for pair in pairs.collect():
+        both = group[pair.unique_id_a] | group[pair.unique_id_b]
+        group.update(dict.fromkeys(both, both))
+    assert len(group["p00"]) == 30 and pairs.count() > 150
+
+
 def test_busy_countries(spark):
     pins = [(i, "video" if i % 2 else "image") for i in range(6)]
     spark.createDataFrame(pins, "ind long, is_image_or_video string").createOrReplaceTempView("pin")
