@@ -24,10 +24,6 @@ def with_users(posts: DataFrame, users: DataFrame) -> DataFrame:
     return posts.join(users, "ind", "inner")
 
 
-def with_age_group(df: DataFrame, age_col: str = "age") -> DataFrame:
-    return df.withColumn("age_group", age_group(age_col))
-
-
 ENRICHED_COLUMNS = (
     "ind", "unique_id", "title", "category", "poster_name", "follower_count",
     "is_image_or_video", "country", "coordinates", "post_time", "user_name", "age",

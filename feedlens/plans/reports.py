@@ -438,11 +438,6 @@ def account_age_at_post(posts: DataFrame, geo: DataFrame, users: DataFrame) -> D
                  F.count(F.when(F.col("days") < 0, 1)).alias("negative_count")))
 
 
-def age_group_rows(posts: DataFrame, users: DataFrame) -> DataFrame:
-    """The posts-users join with each row's uploader age band."""
-    return _posts_users_bands(posts, users, "category", "follower_count")
-
-
 def approx_median_followers_by_age_group(posts: DataFrame, users: DataFrame,
                                          accuracy: int = 10000) -> DataFrame:
     """Approximate median follower count per age band, rank error n / accuracy."""

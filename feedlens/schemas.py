@@ -126,17 +126,3 @@ TOPIC_MESSAGE_SCHEMA = T.StructType([
     T.StructField("sent_at", T.TimestampType()),
     T.StructField("body", T.StringType()),
 ])
-
-
-def entity_of_stream(stream_name: str) -> str:
-    for entity, name in STREAM_NAMES.items():
-        if name == stream_name:
-            return entity
-    raise KeyError(stream_name)
-
-
-def entity_of_topic(topic: str) -> str:
-    for entity, name in TOPIC_NAMES.items():
-        if name == topic:
-            return entity
-    raise KeyError(topic)

@@ -20,6 +20,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Small shuffles can feed CPU-heavy steps (tag pairs, payload checks);
+    # keep them in enough partitions to use every core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
     # Streaming deduplication and join state lives as long as the stream:
     # keep it in RocksDB (off-heap, spills to local disk) and checkpoint
     # only the changes each micro-batch.
@@ -82,15 +85,6 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system Spark writes to."""
     jvm = spark.sparkContext._jvm
