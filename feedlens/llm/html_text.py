@@ -4,7 +4,8 @@ Each paragraph earns points for its length and commas, less its share of link
 text, and passes them to its ancestors, half as many at each step up. The
 container with the most points holds the article; it is kept together with
 those of its siblings that look like parts of the same text. Menus, adverts,
-forms, comments and the like are cut from the tree beforehand.
+forms, comments and the like are cut from the tree beforehand. A name alone
+doesn't prove such a part: one that holds most of the page's text stays.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?>[^>"']+|"[^"]*"|'[^']*')*+)>"""
     r"""|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""", re.S)
-_ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|\d+")
 
 # Elements whose text is no reading matter, and those without an end tag.
@@ -34,13 +35,19 @@ _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em",
     "font", "i", "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small",
     "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-# Words in class, id and role values that mark such parts.
+# Of these, the ones that some pages wrap round all their text.
+_WRAPPERS = {"aside", "form", "header"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Names of such parts: a class, id or role that is one of these, or made of nothing else, as in cookie-banner.
 _LEFT_OUT_NAMES = {
-    "ad", "ads", "advert", "adverts", "advertisement", "advertising", "alert", "banner", "breadcrumb",
+    "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb",
     "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies",
     "disqus", "footer", "gdpr", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
-    "notice", "popup", "promo", "promotion", "related", "replies", "search", "share", "sharing", "sidebar",
+    "popup", "promo", "promotion", "related", "replies", "search", "share", "sharing", "sidebar",
     "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Words that may stand before them, as in site-footer, and names of what readers wrote.
+_PLACES = {"bottom", "global", "main", "page", "primary", "secondary", "site", "top"}
+_ANSWERS = {"comment", "comments", "disqus", "replies"}
 # An end tag closes no element outside these, and a start tag here ends an open paragraph.
 _WALLS = {"article", "body", "div", "main", "section", "table", "td", "th", "ul", "ol", "blockquote"}
 _SELF_CLOSING = {"li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"},
@@ -49,9 +56,13 @@ _SELF_CLOSING = {"li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"t
 
 @dataclass(slots=True)
 class Element:
+    """left_out: no reading matter, nor what is inside; doubtful: by its name or a wrapping tag only."""
+
     tag: str
     parent: int
     left_out: bool
+    doubtful: bool = False
+    answers: bool = False
     points: float = 0.0
 
 
@@ -64,19 +75,26 @@ class Block:
     linked: int = 0
 
 
-def _is_left_out(tag: str, attributes: str) -> bool:
-    if tag in _LEFT_OUT:
-        return True
-    if tag in ("body", "html", "article", "main") or not attributes:
-        return False
-    for name, *values in _ATTRIBUTE.findall(attributes):
-        value, name = "".join(values), name.lower()
-        if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
-            return True
-        if name in ("class", "id", "role") and any(
-                w.lower() in _LEFT_OUT_NAMES for w in _NAME_PART.findall(value)):
-            return True
-    return False
+def _names_left_out(name: str) -> bool:
+    words = [w.lower() for w in _NAME_PART.findall(name)]
+    while len(words) > 1 and words[0] in _PLACES:
+        del words[0]
+    return bool(words) and all(w in _LEFT_OUT_NAMES for w in words)
+
+
+def _doubts(tag: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element's attributes mark it as no reading matter, and as readers' comments."""
+    if not attributes or tag in ("body", "html", "article", "main"):
+        return False, False
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))
+    if "hidden" in values or values.get("aria-hidden", "").lower() == "true":
+        return True, False
+    # A heading's id repeats its words.
+    names = [*values.get("class", "").split(), values.get("role", ""), "" if tag in _HEADINGS else values.get("id", "")]
+    marks = [n for n in names if _names_left_out(n)]
+    return bool(marks), any(w.lower() in _ANSWERS for n in marks for w in _NAME_PART.findall(n))
 
 
 def parse(page: str) -> tuple[list[Element], list[Block]]:
@@ -150,26 +168,57 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
             continue
         if attributes.endswith("/") and tag in ("svg", "path"):
             continue
-        elements.append(Element(tag, stack[-1], elements[stack[-1]].left_out or _is_left_out(tag, attributes)))
+        doubtful, answers = _doubts(tag, attributes)
+        if tag in _WRAPPERS:  # an article's own header has its title
+            doubtful |= tag != "header" or not any(elements[e].tag in ("article", "main") for e in stack)
+        left_out = elements[stack[-1]].left_out or tag in _LEFT_OUT - _WRAPPERS
+        elements.append(Element(tag, stack[-1], left_out, doubtful, answers))
         stack.append(len(elements) - 1)
         links += tag == "a"
     return elements, blocks
 
 
+def _points(text: str, linked: int) -> float:
+    return (1 + text.count(",") + len(text) / 100) * max(0.0, 1 - linked / len(text))
+
+
+def _settle_doubts(elements: list[Element], texts: list[tuple[int, str, int]]) -> None:
+    """Leave out doubtful elements, but for those with most of the page's text.
+
+    Beside an article marked as such, none is in doubt. Readers' comments are
+    often longer than what they are about, and stay only if there is nothing else.
+    """
+    last = list(range(len(elements)))
+    for i in range(len(elements) - 1, 0, -1):  # parents come before their children
+        last[elements[i].parent] = max(last[elements[i].parent], last[i])
+    articles = [i for i, e in enumerate(elements) if e.tag in ("article", "main") and not e.left_out]
+    first_end, last_begin = min((last[a] for a in articles), default=len(elements)), max(articles, default=-1)
+    for answers in (True, False):
+        held = [0.0] * len(elements)
+        for element, text, linked in texts:
+            if not elements[element].left_out:
+                held[element] += _points(text, linked)
+        for i in range(len(elements) - 1, 0, -1):
+            held[elements[i].parent] += held[i]
+        for i, e in enumerate(elements[1:], 1):
+            if e.doubtful and e.answers == answers:
+                rest = held[0] - held[i]
+                beside = first_end < i or last_begin > last[i]
+                e.left_out |= beside or (rest > 1e-9 if answers else held[i] <= rest + 1e-9)
+            e.left_out |= elements[e.parent].left_out
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, one a line; '' if the page has none."""
     if not page:
         return ""
     elements, blocks = parse(page)
-    texts = []
-    for block in blocks:
-        text = " ".join("".join(block.parts).split())
-        if not text:
-            continue
-        texts.append((block.element, text))
-        points = (1 + text.count(",") + len(text) / 100) * max(0.0, 1 - block.linked / len(text))
-        holder = block.element
-        if elements[holder].tag in ("p", "li", "pre", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6"):
+    texts = [(b.element, text, b.linked) for b in blocks if (text := " ".join("".join(b.parts).split()))]
+    _settle_doubts(elements, texts)
+    texts = [t for t in texts if not elements[t[0]].left_out]
+    for holder, text, linked in texts:
+        points = _points(text, linked)
+        if elements[holder].tag in _HEADINGS | {"p", "li", "pre", "blockquote"}:
             elements[holder].points += points
             holder = elements[holder].parent
         while holder >= 0:
@@ -191,7 +240,7 @@ def main_text(page: str | None) -> str:
     for i, e in enumerate(elements):  # parents come before their children
         if e.parent in kept:
             kept.add(i)
-    return "\n".join(text for element, text in texts if element in kept)
+    return "\n".join(text for element, text, _ in texts if element in kept)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
