@@ -2,10 +2,13 @@
 
 Each paragraph earns points for its length and commas, less its share of link
 text, and passes them to its ancestors, half as many at each step up. The
-container with the most points holds the article; it is kept together with
-those of its siblings that look like parts of the same text. Menus, adverts,
-forms, comments and the like are cut from the tree beforehand. A name alone
-doesn't prove such a part: one that holds most of the page's text stays.
+container with the most points holds the article. If it is in an <article> or
+<main>, that is kept, together with those of its siblings that look like parts of
+the same text. Otherwise an article can be spread over many containers, so all
+text is kept but for that of containers which are mostly links.
+
+Menus, adverts, forms, comments and the like are cut from the tree beforehand. A
+name alone doesn't prove such a part: one that holds most of the page's text stays.
 """
 
 from __future__ import annotations
@@ -38,6 +41,8 @@ _INLINE = {
 # Of these, the ones that some pages wrap round all their text.
 _WRAPPERS = {"aside", "form", "header"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Parts of a container: whether they are a menu's shows in all of it.
+_PARTS = _HEADINGS | {"p", "li", "pre", "blockquote", "dt", "dd", "td", "th", "tr", "tbody", "thead", "tfoot"}
 # Names of such parts: a class, id or role that is one of these, or made of nothing else, as in cookie-banner.
 _LEFT_OUT_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb",
@@ -208,6 +213,27 @@ def _settle_doubts(elements: list[Element], texts: list[tuple[int, str, int]]) -
             e.left_out |= elements[e.parent].left_out
 
 
+def _spread_text(elements: list[Element], texts: list[tuple[int, str, int]], best: int) -> list[str]:
+    """All blocks in the container ``best``, and those outside whose own container isn't mostly links."""
+    sizes, links, inside = [0] * len(elements), [0] * len(elements), [False] * len(elements)
+    for element, text, linked in texts:
+        sizes[element] += len(text)
+        links[element] += min(linked, len(text))
+    for i in range(len(elements) - 1, 0, -1):
+        sizes[elements[i].parent] += sizes[i]
+        links[elements[i].parent] += links[i]
+    for i, e in enumerate(elements):
+        inside[i] = i == best or i > 0 and inside[e.parent]
+    kept = []
+    for element, text, _ in texts:
+        holder = element
+        while elements[holder].tag in _PARTS:
+            holder = elements[holder].parent
+        if inside[element] or elements[element].tag == "h1" or 2 * links[holder] <= sizes[holder]:
+            kept.append(text)
+    return kept
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks, one a line; '' if the page has none."""
     if not page:
@@ -234,6 +260,8 @@ def main_text(page: str | None) -> str:
         if elements[above].tag in ("article", "main"):
             best = above
         above = elements[above].parent
+    if elements[best].tag not in ("article", "main"):
+        return "\n".join(_spread_text(elements, texts, best))
     enough = 0.2 * elements[best].points
     kept = {i for i, e in enumerate(elements)
             if i == best or e.parent == elements[best].parent and e.points >= enough}
