@@ -29,13 +29,23 @@ _KEPT_SEPARATORS = "\x1c\x1d\x1e\x1f"
 _WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 
 
-def chunks_of(text: str) -> list[str]:
-    """White-space-separated chunks; ASCII texts are lower-cased, as the tokenizer does."""
-    if text.isascii():
-        text = text.lower()
+def chunks_of(text: str, added: tuple[str, ...] = ()) -> list[str]:
+    """White-space-separated chunks; those of ASCII texts are lower-cased, as the tokenizer does.
+
+    added: the tokenizer's added tokens in lower case. It looks for these before
+    it lower-cases, so chunks that hold one in any case stay as they are.
+    """
+    lower = text.lower() if text.isascii() else text
+    raw = lower is not text and any(token in lower for token in added)
+    if not raw:
+        text = lower
     if any(c in text for c in _KEPT_SEPARATORS):
-        return [c for c in _WHITE_SPACE.split(text) if c]
-    return text.split()
+        chunks = [c for c in _WHITE_SPACE.split(text) if c]
+    else:
+        chunks = text.split()
+    if raw:
+        return [c if any(token in c.lower() for token in added) else c.lower() for c in chunks]
+    return chunks
 
 
 def check_tokenizer(definition: dict) -> None:
@@ -71,6 +81,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, frequent: int = 100_000)
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
     check_tokenizer(json.loads(definition))
+    added = tuple(t["content"].lower() for t in json.loads(definition).get("added_tokens", []))
     shared = spark.sparkContext.broadcast(definition)
     texts = docs.select("doc_id", "text")
 
@@ -79,7 +90,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, frequent: int = 100_000)
             seen: Counter[str] = Counter()
             for text in batch["text"]:
                 if text:
-                    seen.update(set(chunks_of(text)))
+                    seen.update(set(chunks_of(text, added)))
             yield pd.DataFrame({"chunk": list(seen.keys()), "n": list(seen.values())})
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -109,7 +120,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, frequent: int = 100_000)
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 text = text or ""
                 total, rare = 0, []
-                for chunk, n in Counter(chunks_of(text)).items():
+                for chunk, n in Counter(chunks_of(text, added)).items():
                     count = lookup.get(chunk)
                     if count is None:
                         rare.append((chunk, n))
