@@ -15,6 +15,7 @@ from feedlens.llm.mixing import mix_sources
 from feedlens.llm.piece_codec import encode_documents
 from feedlens.llm.projection_forest import nearest_vectors
 from feedlens.llm.repeats import remove_repeats
+from feedlens.llm.simhash import simhash_groups
 from feedlens.llm.token_counts import count_tokens
 from feedlens.llm.toxicity import learn_lexicon, score_toxicity
 from feedlens.sources.tables import read_table
@@ -86,3 +87,9 @@ def nearest_sign_codes(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest sign codes to every hundredth vector's."""
     codes = sign_codes(read_table(spark, root, "embeddings"))
     return nearest_codes(codes, codes.where("vec_id % 100 = 0"), k=10)
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most three bits."""
+    groups = simhash_groups(read_table(spark, root, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

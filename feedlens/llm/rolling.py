@@ -103,6 +103,8 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 
 def packed(frame: dict[str, np.ndarray], bucket: np.ndarray) -> pd.DataFrame:
     """One row for each bucket with its values as bytes, so that few rows are shuffled."""
+    if not len(bucket):
+        return pd.DataFrame({name: pd.Series(dtype=object) for name in ("bucket", *frame)}).astype({"bucket": np.int64})
     order = np.argsort(bucket, kind="stable")
     buckets, starts = np.unique(bucket[order], return_index=True)
     ends = np.append(starts[1:], len(order))

@@ -1,28 +1,18 @@
-"""Scratch tables and sizes shared by the corpus operators."""
+"""Sizes and joins shared by the corpus operators."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.session import run_folder
+from feedlens.sources.tables import stored
+
+__all__ = ["join_groups", "stored", "text_or_empty", "word_count"]
 
 # Characters that separate words, as in the ASCII white space of most corpora.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back.
-
-    Cuts lineage with a table that survives the loss of any executor, and
-    keeps a result that several later steps read from being computed again.
-    """
-    spark = df.sparkSession
-    path = run_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
@@ -30,3 +20,18 @@ def text_or_empty(column: str = "text") -> Column:
 def word_count(column: str = "text") -> Column:
     """Number of words of a text; 0 for NULL."""
     return F.regexp_count(text_or_empty(column), F.lit(WORD)).cast("long")
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns of their group, however large one group is.
+
+    groups: one row for each value of ``key`` in ``rows``, with its number of rows
+    in a column ``n``. Groups that hold over a thousandth of all rows, so fewer than
+    a thousand, are sent to every task; only rows of smaller ones are shuffled. Both
+    tables are read twice, so they should be stored.
+    """
+    total = groups.agg(F.sum("n")).first()[0] or 0
+    large = F.broadcast(groups.where(F.col("n") * 1000 > total).drop("n"))
+    small = groups.where(F.col("n") * 1000 <= total).drop("n")
+    return rows.join(large, key).unionByName(
+        rows.join(large.select(key), key, "left_anti").join(small, key))
