@@ -16,7 +16,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.llm.tables import word_count
+from feedlens.llm.tables import on_unique_ids, word_count
 
 WEIGHTS = (5.0, 2.0, 1.0)
 
@@ -84,7 +84,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats:
                 block_words: int = 16, seed: int = 0) -> DataFrame:
     """How many words of each document go into a mix as large as ``docs``.
 
-    docs: columns doc_id (unique, not NULL), text and source; others are ignored.
+    docs: columns doc_id, text and source; others are ignored. Rows that repeat a
+    doc_id or have none are documents of their own.
     weights: given in turn to the sources by code point, the NULL source last.
     repeats: the most times a source, and so a document, is repeated.
     block_words: words to a block.
@@ -96,6 +97,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, repeats:
     shard reaches the Spark driver; shards number an eighth of the square root
     of the documents.
     """
+    return on_unique_ids(docs.select("doc_id", "text", "source"),
+                         lambda rows: _mix(rows, weights, repeats, block_words, seed))
+
+
+def _mix(docs: DataFrame, weights: tuple[float, ...], repeats: int, block_words: int, seed: int) -> DataFrame:
     spark = docs.sparkSession
     sizes = docs.select("doc_id", "source", word_count().alias("size"))
     n_shards = max(1, math.isqrt(docs.count()) // 8)

@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.rolling import RunningHash, mix, packed, sliding, text_buffer, unpacked
 from feedlens.llm.suffix_array import suffix_array
-from feedlens.llm.tables import stored, text_or_empty
+from feedlens.llm.tables import on_unique_ids, stored, text_or_empty
 
 # Bytes looked at together; long texts take several turns.
 _TURN = 1 << 18
+SEED = 32  # bytes that select an anchor
 _SYMBOL = 25  # bytes to a symbol of the suffix array's string
 
 
@@ -102,7 +103,7 @@ def shared_starts(left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_rig
     return found
 
 
-def repeated_spans(docs: DataFrame, length: int = 100, seed: int = 32) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 100, seed: int = SEED) -> DataFrame:
     """(doc_id, begin, end): stretches of bytes that strings starting earlier cover; they may overlap.
 
     docs: columns doc_id (unique, not NULL) and text. seed: bytes that select
@@ -212,14 +213,19 @@ def merged(begins: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray,
     return begins[first], ends[np.append(first[1:], True)]
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, seed: int = 32) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, seed: int = SEED) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) with the bytes left of each document.
 
-    docs: columns doc_id (unique, not NULL) and text; others are ignored. Texts
-    count as UTF-8 bytes, NULL as empty. Of equal documents the one with the
-    smallest id stays whole. Cuts can fall inside a character, so ``kept`` is
-    binary. Texts shorter than ``length`` never change.
+    docs: columns doc_id and text; others are ignored. Texts count as UTF-8 bytes,
+    NULL as empty. Of equal documents the one with the smallest id stays whole.
+    Rows that repeat a doc_id or have none are documents of their own, those without
+    one last. Cuts can fall inside a character, so ``kept`` is binary. Texts shorter
+    than ``length`` never change.
     """
+    return on_unique_ids(docs.select(F.col("doc_id").cast("long"), "text"), lambda texts: _remove(texts, length, seed))
+
+
+def _remove(docs: DataFrame, length: int, seed: int) -> DataFrame:
     spans = (repeated_spans(docs, length, seed).groupBy("doc_id")
              .agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends")))
 
@@ -251,15 +257,19 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     Bytes of characters that a cut went through are left out. Documents of which
     nothing is left are dropped; those empty from the start stay.
     """
+    return on_unique_ids(docs, lambda rows: _without_repeats(rows, length))
+
+
+def _without_repeats(docs: DataFrame, length: int) -> DataFrame:
 
     @F.pandas_udf("string")
     def readable(kept: pd.Series) -> pd.Series:
         return kept.map(lambda b: bytes(b).decode(errors="ignore"))
 
-    cut = (remove_repeats(docs, length).where("n_removed > 0")
-           .select("doc_id", readable("kept").alias("_rest")))
-    joined = docs.join(cut, "doc_id", "left").where("_rest IS NULL OR _rest != ''")
-    changed = {"text": F.coalesce("_rest", "text")}
+    rest = "_" * (1 + max(map(len, docs.columns))) + "rest"  # no column has this name
+    cut = _remove(docs, length, SEED).where("n_removed > 0").select("doc_id", readable("kept").alias(rest))
+    joined = docs.join(cut, "doc_id", "left").where(F.col(rest).isNull() | (F.col(rest) != ""))
+    changed = {"text": F.coalesce(rest, "text")}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.coalesce(F.length("_rest").cast("long"), "n_chars")
+        changed["n_chars"] = F.coalesce(F.length(rest).cast("long"), "n_chars")
     return joined.withColumns(changed).select(docs.columns)

@@ -122,10 +122,11 @@ def spelling_forms(words: DataFrame, ratio: int = 5, symbols: int = 8) -> DataFr
     n_near: number of near words; form_n: how often the form occurs.
     NULL and empty words have no near words and stay their own root.
     """
+    words = stored(words.select("word", F.col("n").cast("long")), "vocabulary")
     near = (near_words(words, symbols).groupBy("word", "n")
             .agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
             .select("word", "n_near", F.when(-F.col("best.less") >= ratio * F.col("n"), F.col("best")).alias("best")))
-    found = stored(words.select("word", F.col("n").cast("long")).join(near, "word", "left").select(
+    found = stored(words.join(near, "word", "left").select(
         "word", F.col("best.near").alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         (-F.col("best.less")).alias("form_n")), "word-forms")
     # A form occurs at least ratio times as often, so chains are short; each turn doubles the steps taken.

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.sources.tables import stored
 
-__all__ = ["join_groups", "stored", "text_or_empty", "word_count"]
+__all__ = ["join_groups", "on_unique_ids", "stored", "text_or_empty", "with_likely_keys", "word_count"]
 
 # Characters that separate words, as in the ASCII white space of most corpora.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -35,3 +39,49 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     small = groups.where(F.col("n") * 1000 <= total).drop("n")
     return rows.join(large, key).unionByName(
         rows.join(large.select(key), key, "left_anti").join(small, key))
+
+
+def on_unique_ids(docs: DataFrame, work: Callable[[DataFrame], DataFrame], ids: tuple[str, ...] = ("doc_id",)
+                  ) -> DataFrame:
+    """``work(docs)`` for work that needs a doc_id that is unique and never NULL.
+
+    If some rows repeat a doc_id or have none, all are numbered first, by doc_id (NULL
+    last) and text, and written with their numbers in place of it. So each row counts as
+    a document of its own. The columns ``ids`` of the result are turned back.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        return work(docs)
+    number = "_" * (1 + max(map(len, docs.columns))) + "number"  # no column has this name
+    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), "text").withColumn(number, F.monotonically_increasing_id())
+    numbered = stored(ordered, "numbered-documents")
+    found = work(numbered.withColumn("doc_id", F.col(number)).drop(number))
+    columns, given = found.columns, number + "s"
+    for name in ids:
+        found = (found.withColumnRenamed(name, number)
+                 .join(numbered.select(number, F.col("doc_id").alias(given)), number, "left")
+                 .withColumnRenamed(given, name).select(columns))
+    return found
+
+
+def with_likely_keys(rows: DataFrame, wanted: DataFrame, key: str, bits: int = 1 << 26) -> DataFrame:
+    """``rows`` without most of those whose ``key`` isn't in ``wanted``; none that is in it is left out.
+
+    Makes a join of long rows with few wanted keys cheap: what it leaves out isn't
+    shuffled. The keys' hashes become a bitmap of fixed size, so beyond some ``bits``
+    keys it hardly leaves anything out. Keys aren't NULL.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(bits))
+    chunk = 8 * 4096  # bits of one aggregated bitmap
+    parts = (wanted.select(place.alias("place")).groupBy(F.expr(f"place div {chunk}").alias("chunk"))
+             .agg(F.bitmap_construct_agg(F.col("place") % chunk).alias("bitmap")).toLocalIterator())
+    bitmap = np.zeros((max(1, bits // chunk), chunk // 8), np.uint8)
+    for part in parts:
+        bitmap[part["chunk"]] = np.frombuffer(part["bitmap"], np.uint8)
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap.ravel())
+
+    @F.pandas_udf("boolean")
+    def likely(places: pd.Series) -> pd.Series:
+        at = places.to_numpy()
+        return pd.Series((shared.value[at >> 3] >> (at & 7)) & 1 == 1)
+
+    return rows.where(likely(place))

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.tables import stored
+from feedlens.llm.tables import on_unique_ids, stored
 
 # str.split() also splits at these separators, which tokenizers keep as text.
 _KEPT_SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -70,20 +70,24 @@ def check_tokenizer(definition: dict) -> None:
 def count_tokens(docs: DataFrame, tokenizer_file: str, frequent: int = 100_000) -> DataFrame:
     """(doc_id, n_bytes, n_tokens) for every document of ``docs``.
 
-    docs: columns doc_id (unique, not NULL) and text; others are ignored.
+    docs: columns doc_id and text; others are ignored. Rows that repeat a doc_id or
+    have none are counted on their own.
     tokenizer_file: a ``tokenizers`` JSON file that the Spark driver can read.
     frequent: the most chunks whose counts are looked up inside the tasks.
 
     NULL, empty and white-space-only texts have 0 tokens; an empty table gives
     an empty result. Special tokens written in a text count as one token each.
     """
-    spark = docs.sparkSession
+    return on_unique_ids(docs.select("doc_id", "text"), lambda texts: _count(texts, tokenizer_file, frequent))
+
+
+def _count(texts: DataFrame, tokenizer_file: str, frequent: int) -> DataFrame:
+    spark = texts.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
     check_tokenizer(json.loads(definition))
     added = tuple(t["content"].lower() for t in json.loads(definition).get("added_tokens", []))
     shared = spark.sparkContext.broadcast(definition)
-    texts = docs.select("doc_id", "text")
 
     def distinct_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
