@@ -20,7 +20,7 @@ from feedlens.llm.mixing import mix_sources
 from feedlens.llm.piece_codec import encode_documents
 from feedlens.llm.queries import tokenizer_file
 from feedlens.llm.repeats import without_repeats
-from feedlens.llm.tables import stored
+from feedlens.llm.tables import on_unique_ids, stored
 from feedlens.llm.toxicity import learn_lexicon, score_toxicity
 from feedlens.sources.tables import read_table
 
@@ -34,14 +34,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     labelled = (read_table(spark, root, "documents").select("doc_id", "text")
                 .join(read_table(spark, root, "labels").select("doc_id", "toxic"), "doc_id"))
-    scored = score_toxicity(docs, learn_lexicon(labelled))
-    return scored.where("toxicity < 0.5").select(docs.columns)
+    # The score gets a column that the documents don't have.
+    scored = score_toxicity(docs.select(F.struct("*").alias("document"), "text"), learn_lexicon(labelled))
+    return scored.where("toxicity < 0.5").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The first document of each group of near duplicates, and all that are alone."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """The first document of each group of near duplicates, and all that are alone.
+
+    Rows that repeat a doc_id or have none are documents of their own, so of a row
+    that was loaded twice one stays.
+    """
+
+    def firsts(rows: DataFrame) -> DataFrame:
+        first = near_duplicate_groups(rows).where("doc_id = component_id").select("doc_id")
+        return rows.join(first, "doc_id", "left_semi").select(rows.columns)
+
+    return on_unique_ids(docs, firsts)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -54,10 +63,14 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     Documents stay whole: one that a block's edge goes through is in if most of it is.
     """
-    times = (mix_sources(docs).where("taken > 0")
-             .select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("times")).where("times > 0"))
-    copies = F.explode(F.sequence(F.lit(1), "times")).alias("copy")
-    return docs.join(times.select("doc_id", copies), "doc_id").select(docs.columns)
+
+    def copies(rows: DataFrame) -> DataFrame:
+        times = (mix_sources(rows).where("taken > 0")
+                 .select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("times")).where("times > 0"))
+        each = times.select("doc_id", F.explode(F.sequence(F.lit(1), "times"))).select("doc_id")
+        return rows.join(each, "doc_id").select(rows.columns)
+
+    return on_unique_ids(docs, copies)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
