@@ -27,11 +27,15 @@ from feedlens.operators.cleaning import (
 from feedlens.operators.clustering import kmeans_hotspots
 from feedlens.operators.joins import with_geo
 from feedlens.operators.learning import category_classifier as learn_categories
+from feedlens.operators.movements import location_jumps
+from feedlens.operators.networks import repost_networks
+from feedlens.operators.release import anonymised
 from feedlens.operators.sampling import bernoulli_by_content, sample_by_key
 from feedlens.operators.sessions import sessionize
 from feedlens.operators.similarity import near_duplicates
 from feedlens.plans import delivery as D
 from feedlens.plans import reports as R
+from feedlens.plans.history import make_up_runs, read_history
 from feedlens.plans.views import register_views
 from feedlens.schemas import (
     ENTITIES,
@@ -382,6 +386,32 @@ def repost_groups(spark: SparkSession, root: str) -> DataFrame:
     return TX.repost_groups(_p(spark, root, "title", "description", "unique_id"))
 
 
+def poster_repost_networks(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts that shared texts lead between, a sign of coordinated reposting."""
+    return repost_networks(_p(spark, root, "poster_name", "title", "description"))
+
+
+def poster_location_jumps(spark: SparkSession, root: str) -> DataFrame:
+    """Posts of one account from places too far apart for one traveller."""
+    rows = with_geo(_p(spark, root, "ind", "poster_name"), _g(spark, root, "ind", "coordinates", "timestamp"))
+    places = rows.where(F.col("poster_name").isNotNull() & F.col("timestamp").isNotNull() & valid_coordinates("coordinates"))
+    return location_jumps(places.select("poster_name", F.col("timestamp").alias("time"),
+                                        F.col("coordinates")[0].alias("latitude"), F.col("coordinates")[1].alias("longitude")))
+
+
+def anonymised_release(spark: SparkSession, root: str) -> DataFrame:
+    """The joined posts without names, keys, texts or coordinates; traits of few posts are masked."""
+    return anonymised(posts_enriched(spark, root))
+
+
+def daily_report_history(spark: SparkSession, root: str) -> DataFrame:
+    """The nine reports as of each date on which a message was sent, read back from their history."""
+    use_utc(spark)
+    history = run_folder(spark, "report-history")
+    make_up_runs(read_topic_messages(spark, root), history)
+    return read_history(spark, history)
+
+
 def poster_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Posting sessions per poster, split by gaps over thirty minutes."""
     rows = with_geo(_p(spark, root, "ind", "poster_name"), _g(spark, root, "ind", "timestamp"))

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_csv(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, sep: str = ",", multi_line: bool = True) -> DataFrame:
     """Rows of delimited files under ``path``; columns named by the header, all strings.
 
     No schema inference: every value stays the text it was written as. An
     unquoted empty field is NULL and a quoted empty field is ''. Quoted
-    values may span lines only with ``multi_line``, which reads every file in
-    one task; other files are split.
+    values may span lines, so each file is read by one task. Where none does,
+    large files can be split among tasks without ``multi_line``.
     """
     # The parser yields unquoted empty fields as the null marker and quoted
     # ones as ''; a marker no text contains keeps the two apart.

@@ -27,33 +27,45 @@ from feedlens.sources.tables import KEEP_LATE_FILES
 from feedlens.streaming.decode import decode_payload
 
 
+# SQL expressions over a Kafka source's columns; topics are named like the streams.
+KAFKA_COLUMNS = {
+    "sequence_number": "offset", "stream_name": "topic", "shard_id": "partition", "partition_key": "key",
+    "approximate_arrival_timestamp": "timestamp", "data": "value",
+}
+
+
+def stream_rows(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Any broker's rows as stream rows.
+
+    columns: a SQL expression over ``rows`` for each stream-row column; a column
+    without one is taken by its own name, or is NULL if ``rows`` don't have it.
+    """
+    known = {**{c: f"`{c}`" for c in rows.columns}, **columns}
+    return rows.select(*[F.expr(known.get(f.name, "NULL")).cast(f.dataType).alias(f.name) for f in STREAM_RECORD_SCHEMA])
+
+
 def read_record_stream(spark: SparkSession, path: str | None = None, fmt: str = "parquet",
                        options: Mapping[str, str] | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       columns: Mapping[str, str] | None = None, schema=None) -> DataFrame:
     """Stream rows (sequence_number, stream_name, ..., data) from the earliest one.
 
-    File formats read ``path`` with the fixed stream-row schema. With
-    ``kafka`` (topics named like the streams)
-    the broker's columns are mapped onto the stream-row columns: topic to
-    stream name, partition to shard, key to partition key, record timestamp
-    to arrival time and value to the payload.
+    File formats read ``path`` with ``schema``, or that of stream rows. Rows with
+    other columns, as brokers have them, need ``columns`` (see :func:`stream_rows`);
+    those of ``kafka`` are known. Other brokers also need the option that makes them
+    start with their earliest record.
     """
     first = {"startingOffsets": "earliest"} if fmt == "kafka" else {}
     reader = spark.readStream.format(fmt).options(**{**first, **(options or {})})
     if fmt in ("parquet", "json", "orc"):
-        reader = reader.schema(STREAM_RECORD_SCHEMA)
+        reader = reader.schema(schema or STREAM_RECORD_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         reader = reader.options(**KEEP_LATE_FILES)
     rows = reader.load(path) if path else reader.load()
-    if fmt == "kafka":
-        rows = rows.select(
-            F.col("offset").alias("sequence_number"), F.col("topic").alias("stream_name"),
-            F.col("partition").cast("string").alias("shard_id"),
-            F.col("key").cast("string").alias("partition_key"),
-            F.col("timestamp").alias("approximate_arrival_timestamp"),
-            F.col("value").alias("data"))
-    return rows
+    if columns is None and fmt == "kafka":
+        columns = KAFKA_COLUMNS
+    return rows if columns is None else stream_rows(rows, columns)
 
 
 def rows_of(rows: DataFrame, entity: str) -> DataFrame:

@@ -11,19 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.operators.cleaning import distinct_records, record_columns
+from feedlens.functions import nullify_placeholder
+from feedlens.operators.cleaning import CLEANERS, distinct_records, record_columns
 from feedlens.schemas import (
     CLEAN_GEO_SCHEMA,
     CLEAN_POST_SCHEMA,
     CLEAN_USER_SCHEMA,
     ENTITIES,
     GEO,
+    LANDED_TABLES,
+    PLACEHOLDERS,
     POSTS,
     USERS,
 )
 from feedlens.session import run_folder, use_utc
-from feedlens.sources.tables import table_path
-from feedlens.streaming import live, stateful
+from feedlens.sources.tables import read_landed, table_path
+from feedlens.streaming import live, stateful, unified
+from feedlens.streaming.alerts import ALERT_SCHEMA, incomplete_posts
 from feedlens.streaming.decode import decode_payload
 from feedlens.streaming.ingest import (
     ingest_all,
@@ -137,6 +141,39 @@ def stream_category_counts_by_arrival_hour(spark: SparkSession, root: str) -> Da
     return live.read_latest(spark, f"{run}/counts", live.HOUR_CATEGORY_SCHEMA)
 
 
+def stream_trending_tags(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most-posted tags of every 24 hours, renewed each hour."""
+    run = _new_run(spark, "stream-trending-tags")
+    posts = _decoded_posts(spark, _source(root)).select(
+        F.col("index").alias("ind"), nullify_placeholder("tag_list", PLACEHOLDERS["tag_list"]).alias("tag_list"),
+        F.col("approximate_arrival_timestamp").alias("arrival"))
+    run_until_done([live.start_trending_tags(posts, run, f"{run}/checkpoint", trigger=TRIGGER)])
+    return live.read_latest(spark, f"{run}/report", "window_start timestamp, rank int, tag string, post_count long")
+
+
+def stream_incomplete_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Posts of which a record, geolocation or user record didn't follow within an hour."""
+    run = _new_run(spark, "stream-incomplete-posts")
+    path = _run_to_table(incomplete_posts(read_record_stream(spark, _source(root))), run)
+    return spark.read.schema(ALERT_SCHEMA).parquet(path)
+
+
+def unified_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The nine reports on landed and streamed records together, each record once."""
+    run = _new_run(spark, "unified-refresh")
+    landed = {e: unified.read_landed_stream(spark, table_path(root, f"{{{LANDED_TABLES[e]}}}"), e) for e in ENTITIES}
+    names = {entity: f"unified_{entity}_{run[-12:]}" for entity in ENTITIES}
+    return unified.unified_refresh(spark, landed, read_record_stream(spark, _source(root)), run, names)
+
+
+def batch_stream_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """What the cleaned landed records and the cleaned streams hold of each key."""
+    parts = [unified.reconcile(CLEANERS[entity](read_landed(spark, root, entity)), _ingest(spark, root, entity))
+             .select(F.lit(entity).alias("table_name"), "ind", "batch_rows", "stream_rows", "common_rows")
+             for entity in ENTITIES]
+    return parts[0].union(parts[1]).union(parts[2])
+
+
 def _ingest_posts_geo(spark, root, run):
     src = _source(root)
     run_until_done(ingest_all(spark, src, f"{run}/tables", f"{run}/checkpoints",

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedlens.functions import tag_set
 from feedlens.plans.reports import DEFAULT_JOIN_YEARS
 from feedlens.operators.ranking import top_per_group
 from feedlens.schemas import CLEAN_GEO_SCHEMA, CLEAN_POST_SCHEMA, CLEAN_USER_SCHEMA
@@ -49,7 +50,7 @@ def read_latest(spark: SparkSession, root: str, schema: str,
 
 
 def write_version(df: DataFrame, root: str, batch_id: int) -> None:
-    df.coalesce(1).write.mode("overwrite").parquet(version_path(root, batch_id))
+    df.write.mode("overwrite").parquet(version_path(root, batch_id))
 
 
 def read_table_stream(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -189,6 +190,41 @@ def start_category_counts_by_arrival_hour(arrivals: DataFrame, root: str, checkp
                         HOUR_CATEGORY_SCHEMA, checkpoint, batch_counts, trigger, keep_zero=False)
 
 
+TAG_WINDOWS_SCHEMA = "window_start timestamp, tag string, post_count long"
+
+
+def tags_in_windows(posts: DataFrame, hours: int = 24, late_hours: int = 48) -> DataFrame:
+    """(window_start, tag) once for each post that carries the tag in a window.
+
+    posts: a stream with ind, tag_list and arrival. Windows last ``hours`` and begin at
+    every full hour. State is released ``late_hours`` after a window's end; rows that
+    come later than that no longer count.
+    """
+    hour = F.date_trunc("hour", "arrival")
+    ends = F.sequence(hour + F.expr("INTERVAL 1 HOUR"), hour + F.make_interval(hours=F.lit(hours)), F.expr("INTERVAL 1 HOUR"))
+    seen = (posts.where(F.col("ind").isNotNull() & F.col("tag_list").isNotNull())
+            .select("ind", F.explode(tag_set("tag_list")).alias("tag"), ends.alias("ends"))
+            .select("ind", "tag", F.explode("ends").alias("window_end"))
+            .withWatermark("window_end", f"{hours + late_hours} hours"))
+    return (seen.dropDuplicates(["ind", "tag", "window_end"])
+            .select((F.col("window_end") - F.make_interval(hours=F.lit(hours))).alias("window_start"), "tag"))
+
+
+def start_trending_tags(posts: DataFrame, root: str, checkpoint: str, top: int = 10, hours: int = 24,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Keep the ``top`` most-posted tags of each window current (see :func:`tags_in_windows`)."""
+
+    def batch_counts(df: DataFrame) -> DataFrame:
+        return df.groupBy("window_start", "tag").agg(F.count("*").alias("post_count"))
+
+    def trending(counts: DataFrame) -> DataFrame:
+        best = top_per_group(counts, ["window_start"], [F.desc("post_count"), F.asc("tag")], n=top, rank_col="rank")
+        return best.select("window_start", F.col("rank").cast("int"), "tag", "post_count")
+
+    return start_counts(tags_in_windows(posts, hours), root, ["window_start", "tag"], "post_count",
+                        TAG_WINDOWS_SCHEMA, checkpoint, batch_counts, trigger, derive=trending)
+
+
 def enrich_streams(spark: SparkSession, posts_path: str, geo_path: str,
                    users_path: str) -> DataFrame:
     """Chained stream-stream joins: each post with its place, time and uploader.
