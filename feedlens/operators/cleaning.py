@@ -9,8 +9,10 @@ once.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlens.functions import (
     coordinates,
@@ -50,6 +52,12 @@ def drop_landing(df: DataFrame) -> DataFrame:
     return df.drop(LANDING_COLUMN) if LANDING_COLUMN in df.columns else df
 
 
+@F.pandas_udf(T.BooleanType())
+def first_of_its_kind(digests: pd.Series) -> pd.Series:
+    """Whether a digest hasn't come before in the same batch of rows."""
+    return ~digests.duplicated()
+
+
 def distinct_records(df: DataFrame, entity: str) -> DataFrame:
     """One row per distinct raw record (all fields equal, NULLs equal).
 
@@ -57,12 +65,15 @@ def distinct_records(df: DataFrame, entity: str) -> DataFrame:
     copies map-side before the shuffle, so a record repeated many times does
     not load one task. On a streaming DataFrame the state store keeps one
     32-byte digest per distinct record for the life of the stream, so a copy
-    arriving in any later micro-batch is still dropped.
+    arriving in any later micro-batch is still dropped. Spark doesn't combine copies
+    before a stream's shuffle, so most are dropped by their digests where they are
+    read; else all malformed payloads, which are one record, would meet in one task.
     """
     cols = record_columns(entity)
     df = drop_landing(df).select(*cols)
     if df.isStreaming:
         return (df.withColumn(DIGEST_COLUMN, record_key(entity))
+                  .where(first_of_its_kind(DIGEST_COLUMN))
                   .dropDuplicates([DIGEST_COLUMN])
                   .drop(DIGEST_COLUMN))
     return df.dropDuplicates()
