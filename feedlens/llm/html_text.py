@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -43,16 +44,23 @@ _WRAPPERS = {"aside", "form", "header"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Parts of a container: whether they are a menu's shows in all of it.
 _PARTS = _HEADINGS | {"p", "li", "pre", "blockquote", "dt", "dd", "td", "th", "tr", "tbody", "thead", "tfoot"}
-# Names of such parts: a class, id or role that is one of these, or made of nothing else, as in cookie-banner.
+# Words that tell of such parts in a class, id or role, and words for places and frames that may stand beside them,
+# as in site-footer, comment-list or ad-slot-2. Any other word means something else, as in has-sidebar or related-work.
 _LEFT_OUT_NAMES = {
-    "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb",
+    "ad", "ads", "adsense", "advert", "adverts", "advertisement", "advertising", "alert", "banner", "breadcrumb",
     "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies",
-    "disqus", "footer", "gdpr", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
-    "popup", "promo", "promotion", "related", "replies", "search", "share", "sharing", "sidebar",
-    "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
-# Words that may stand before them, as in site-footer, and names of what readers wrote.
-_PLACES = {"bottom", "global", "main", "page", "primary", "secondary", "site", "top"}
-_ANSWERS = {"comment", "comments", "disqus", "replies"}
+    "disclaimer", "disqus", "footer", "gdpr", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation",
+    "newsletter", "notice", "notices", "pager", "pagination", "paywall", "popup", "privacy", "promo", "promotion",
+    "recommended", "related", "replies", "responses", "search", "share", "sharing", "sidebar", "signup", "social",
+    "sponsor", "sponsored", "subscribe", "subscription", "toolbar", "widget", "widgets"}
+_FRAMES = {
+    "area", "articles", "bar", "block", "bottom", "box", "button", "buttons", "column", "container", "external",
+    "fixed", "floating", "form", "global", "group", "holder", "icons", "inline", "inner", "internal", "item", "items",
+    "left", "links", "list", "main", "mobile", "outer", "overlay", "page", "panel", "placeholder", "posts", "primary",
+    "reader", "readers", "region", "right", "secondary", "section", "side", "site", "slot", "sticky", "stories",
+    "text", "thread", "top", "unit", "user", "users", "wrap", "wrapper", "zone"}
+# What readers wrote.
+_ANSWERS = {"comment", "comments", "disqus", "replies", "responses"}
 # An end tag closes no element outside these, and a start tag here ends an open paragraph.
 _WALLS = {"article", "body", "div", "main", "section", "table", "td", "th", "ul", "ol", "blockquote"}
 _SELF_CLOSING = {"li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"},
@@ -61,10 +69,14 @@ _SELF_CLOSING = {"li": {"li"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"t
 
 @dataclass(slots=True)
 class Element:
-    """left_out: no reading matter, nor what is inside; doubtful: by its name or a wrapping tag only."""
+    """left_out: no reading matter, nor what is inside; doubtful: by its name or a wrapping tag only.
+
+    block: the element itself, or the nearest around it that isn't inline.
+    """
 
     tag: str
     parent: int
+    block: int
     left_out: bool
     doubtful: bool = False
     answers: bool = False
@@ -81,10 +93,9 @@ class Block:
 
 
 def _names_left_out(name: str) -> bool:
-    words = [w.lower() for w in _NAME_PART.findall(name)]
-    while len(words) > 1 and words[0] in _PLACES:
-        del words[0]
-    return bool(words) and all(w in _LEFT_OUT_NAMES for w in words)
+    words = {w.lower() for w in _NAME_PART.findall(name)}
+    return not words.isdisjoint(_LEFT_OUT_NAMES) and all(
+        w in _LEFT_OUT_NAMES or w in _FRAMES or w.isdigit() or w == "x" for w in words)
 
 
 def _doubts(tag: str, attributes: str) -> tuple[bool, bool]:
@@ -104,12 +115,13 @@ def _doubts(tag: str, attributes: str) -> tuple[bool, bool]:
 
 def parse(page: str) -> tuple[list[Element], list[Block]]:
     """Elements and text blocks of a page; wrong nesting is mended as browsers do."""
-    elements = [Element("html", -1, False)]
+    elements = [Element("html", -1, 0, False)]
     blocks: list[Block] = []
     stack = [0]
-    links = 0
+    opened = Counter(["html"])  # tags on the stack
     fresh = True
     at, end = 0, len(page)
+    last_tag = page.rfind(">")
 
     def add(text: str) -> None:
         nonlocal fresh
@@ -117,26 +129,23 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
         if not text or elements[top].left_out:
             return
         if fresh:
-            holder = top
-            while elements[holder].tag in _INLINE:
-                holder = elements[holder].parent
-            blocks.append(Block(holder))
+            blocks.append(Block(elements[top].block))
             fresh = False
         text = html.unescape(text) if "&" in text else text
         blocks[-1].parts.append(text)
-        if links:
+        if opened["a"]:
             blocks[-1].linked += len(text)
 
     def close(index: int) -> None:
         """Close the elements from stack position ``index`` on."""
-        nonlocal links, fresh
+        nonlocal fresh
         for e in stack[index:]:
-            links -= elements[e].tag == "a"
+            opened[elements[e].tag] -= 1
             fresh |= elements[e].tag not in _INLINE
         del stack[index:]
 
     while at < end:
-        found = _MARKUP.search(page, at)
+        found = _MARKUP.search(page, at) if at <= last_tag or page.find("<!--", at) >= 0 else None
         add(page[at:found.start() if found else end])
         if not found:
             break
@@ -145,7 +154,7 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
         if not tag:
             continue
         if found[1] or found[4]:
-            for i in range(len(stack) - 1, 0, -1):
+            for i in range(len(stack) - 1, 0, -1) if opened[tag] else ():
                 if elements[stack[i]].tag == tag:
                     close(i)
                     break
@@ -158,7 +167,7 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
         if tag not in _INLINE:
             fresh = True
             ended = _SELF_CLOSING.get(tag, set()) | {"p"}
-            for i in range(len(stack) - 1, 0, -1):
+            for i in range(len(stack) - 1, 0, -1) if any(opened[t] for t in ended) else ():
                 if elements[stack[i]].tag in ended:
                     close(i)
                     break
@@ -175,11 +184,12 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
             continue
         doubtful, answers = _doubts(tag, attributes)
         if tag in _WRAPPERS:  # an article's own header has its title
-            doubtful |= tag != "header" or not any(elements[e].tag in ("article", "main") for e in stack)
+            doubtful |= tag != "header" or not (opened["article"] or opened["main"])
         left_out = elements[stack[-1]].left_out or tag in _LEFT_OUT - _WRAPPERS
-        elements.append(Element(tag, stack[-1], left_out, doubtful, answers))
+        block = elements[stack[-1]].block if tag in _INLINE else len(elements)
+        elements.append(Element(tag, stack[-1], block, left_out, doubtful, answers))
         stack.append(len(elements) - 1)
-        links += tag == "a"
+        opened[tag] += 1
     return elements, blocks
 
 
@@ -222,13 +232,13 @@ def _spread_text(elements: list[Element], texts: list[tuple[int, str, int]], bes
     for i in range(len(elements) - 1, 0, -1):
         sizes[elements[i].parent] += sizes[i]
         links[elements[i].parent] += links[i]
+    home = list(range(len(elements)))  # the container that each element is a part of
     for i, e in enumerate(elements):
         inside[i] = i == best or i > 0 and inside[e.parent]
+        home[i] = home[e.parent] if e.tag in _PARTS else i
     kept = []
     for element, text, _ in texts:
-        holder = element
-        while elements[holder].tag in _PARTS:
-            holder = elements[holder].parent
+        holder = home[element]
         if inside[element] or elements[element].tag == "h1" or 2 * links[holder] <= sizes[holder]:
             kept.append(text)
     return kept
@@ -242,15 +252,16 @@ def main_text(page: str | None) -> str:
     texts = [(b.element, text, b.linked) for b in blocks if (text := " ".join("".join(b.parts).split()))]
     _settle_doubts(elements, texts)
     texts = [t for t in texts if not elements[t[0]].left_out]
+    paragraphs = [0.0] * len(elements)
     for holder, text, linked in texts:
         points = _points(text, linked)
         if elements[holder].tag in _HEADINGS | {"p", "li", "pre", "blockquote"}:
-            elements[holder].points += points
-            holder = elements[holder].parent
-        while holder >= 0:
-            elements[holder].points += points
-            points /= 2
+            paragraphs[holder] += points
             holder = elements[holder].parent
+        elements[holder].points += points
+    for i in range(len(elements) - 1, 0, -1):  # parents come before their children
+        elements[elements[i].parent].points += elements[i].points / 2
+        elements[i].points += paragraphs[i]
     if not texts:
         return ""
     containers = [i for i, e in enumerate(elements) if e.tag not in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6")]
