@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,21 +65,17 @@ def with_likely_keys(rows: DataFrame, wanted: DataFrame, key: str, bits: int = 1
     """``rows`` without most of those whose ``key`` isn't in ``wanted``; none that is in it is left out.
 
     Makes a join of long rows with few wanted keys cheap: what it leaves out isn't
-    shuffled. The keys' hashes become a bitmap of fixed size, so beyond some ``bits``
-    keys it hardly leaves anything out. Keys aren't NULL.
+    shuffled. The keys' hashes become a bitmap of fixed size (8 MB for 2^26 bits), which
+    every task gets, so beyond some ``bits`` keys it hardly leaves anything out. Keys
+    aren't NULL; ``bits`` is a multiple of 32,768.
     """
-    place = F.pmod(F.xxhash64(key), F.lit(bits))
     chunk = 8 * 4096  # bits of one aggregated bitmap
-    parts = (wanted.select(place.alias("place")).groupBy(F.expr(f"place div {chunk}").alias("chunk"))
-             .agg(F.bitmap_construct_agg(F.col("place") % chunk).alias("bitmap")).toLocalIterator())
-    bitmap = np.zeros((max(1, bits // chunk), chunk // 8), np.uint8)
-    for part in parts:
-        bitmap[part["chunk"]] = np.frombuffer(part["bitmap"], np.uint8)
-    shared = rows.sparkSession.sparkContext.broadcast(bitmap.ravel())
-
-    @F.pandas_udf("boolean")
-    def likely(places: pd.Series) -> pd.Series:
-        at = places.to_numpy()
-        return pd.Series((shared.value[at >> 3] >> (at & 7)) & 1 == 1)
-
-    return rows.where(likely(place))
+    names = ["_" * (1 + max(map(len, rows.columns))) + name for name in ("chunk", "bitmap")]  # no column has these
+    place = F.pmod(F.xxhash64(key), F.lit(bits))
+    number, within = F.expr(f"place div {chunk}"), F.col("place") % chunk
+    bitmaps = wanted.select(place.alias("place")).groupBy(number.alias(names[0])).agg(
+        F.bitmap_construct_agg(within).alias(names[1]))
+    bit = F.pmod(F.xxhash64(key), F.lit(chunk))  # bits is a multiple of chunk
+    byte = F.conv(F.hex(F.substring(names[1], F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn(names[0], F.floor(place / chunk)).join(F.broadcast(bitmaps), names[0])
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(rows.columns))
