@@ -1,13 +1,19 @@
 """SentencePiece encoding and decoding by a streaming Viterbi search.
 
-A text's ids are the segmentation into vocabulary pieces with the highest sum
-of scores. The search keeps only boundaries that a piece can still reach back
-to; as soon as all surviving paths meet in one boundary, the ids before it are
-committed and forgotten, so memory doesn't grow with the text.
-
-Pieces hold spaces only at their front, so paths also meet before every run of
-spaces. Equal stretches between such points always get equal ids, and the
-tasks remember those that they have seen.
+For models that score pieces, a text's ids are the segmentation with the highest
+sum of scores. For models that merge pieces, they are the one segmentation in
+which no two neighbours would have been merged differently: a path takes a piece
+only if merging the text of this piece and the one before it ends in these two.
+Both give the ids that the vocabulary's own library gives.
+
+The search keeps only boundaries that a piece can still reach back to; as soon
+as all surviving paths meet in one boundary, the ids before it are committed and
+forgotten, so memory doesn't grow with the text.
+
+Most vocabularies have no piece with a space after its front, or with letters
+beside other characters, so paths also meet at such places. Equal stretches
+between them always get equal ids, and the tasks remember those that they have
+seen.
 """
 
 from __future__ import annotations
@@ -18,16 +24,21 @@ from collections.abc import Iterator
 from itertools import chain
 from math import inf
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
-_NORMAL, _UNKNOWN, _USER_DEFINED, _BYTE = 1, 2, 4, 6
-_STRETCH = re.compile(rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
-# Stretches that a task remembers, and the longest one worth remembering.
-_REMEMBERED, _SHORT = 250_000, 48
+_NO_PIECE = (-1, -inf)
+_NORMAL, _UNKNOWN, _USER_DEFINED, _UNUSED, _BYTE = 1, 2, 4, 5, 6
+# Ways to cut a text into stretches, the finest first: before spaces and round letters, or before spaces only.
+_LETTER = "A-Za-zÀ-ɏ"
+_STRETCHES = [re.compile(rf"{SPACE}*(?:[{_LETTER}]+|[^{_LETTER}{SPACE}]+)|{SPACE}+"),
+              re.compile(rf"{SPACE}*[^{SPACE}]+|{SPACE}+")]
+# Stretches and pairs of pieces that a task remembers, and the longest stretch worth remembering.
+_REMEMBERED, _PAIRS, _SHORT = 250_000, 500_000, 48
 
 
 class PieceCodec:
@@ -43,15 +54,22 @@ class PieceCodec:
         proto.ParseFromString(model)
         if proto.normalizer_spec.precompiled_charsmap or proto.normalizer_spec.remove_extra_whitespaces:
             raise ValueError("the model rewrites texts before encoding them")
+        self.merging = proto.trainer_spec.model_type == proto.trainer_spec.BPE
+        if self.merging and any(p.type in (_USER_DEFINED, _UNUSED) for p in proto.pieces):
+            raise ValueError("pieces that merging skips or never splits are not supported")
         self.prefix = SPACE if proto.normalizer_spec.add_dummy_prefix else ""
         self.pieces = {p.piece: (i, p.score) for i, p in enumerate(proto.pieces)
                        if p.type in (_NORMAL, _USER_DEFINED)}
-        # Every beginning of a piece, so that a search stops where no longer piece can follow.
-        self.begun = {p[:k]: None for p in self.pieces for k in range(1, len(p))} | self.pieces
+        # Finds the pieces that end at each place of a text, the longest first.
+        self.matches = ahocorasick.Automaton()
+        for piece, (_, score) in self.pieces.items():
+            self.matches.add_word(piece, (piece, 0.0 if self.merging else score))
+        self.matches.make_automaton()
         self.longest = max(map(len, self.pieces), default=1)
-        self.separable = not any(re.search(rf"[^{SPACE}]{SPACE}", p) for p in self.pieces)
+        # The finest cut that no piece crosses, if any.
+        self.stretches = next((cut for cut in _STRETCHES if all(map(cut.fullmatch, self.pieces))), None)
         self.unknown_id = next((i for i, p in enumerate(proto.pieces) if p.type == _UNKNOWN), 0)
-        self.unknown_score = min((s for _, s in self.pieces.values()), default=0.0) - 10
+        self.unknown_score = 0.0 if self.merging else min((s for _, s in self.pieces.values()), default=0.0) - 10
         self.byte_ids = {int(p.piece[1:-1], 16): i for i, p in enumerate(proto.pieces) if p.type == _BYTE}
         self.surface = [b"" for _ in proto.pieces]
         for piece, (i, _) in self.pieces.items():
@@ -60,111 +78,97 @@ class PieceCodec:
             self.surface[i] = bytes([value])
         self.surface[self.unknown_id] = " ⁇ ".encode()
         self.seen: dict[str, bytes] = {}
+        self.apart: dict[tuple[str, str], bool] = {}
 
-    def _ids_of(self, text: str, start: int, end: int) -> list[int]:
+    def _ids_of(self, step: str) -> tuple[int, ...]:
         """The ids of one step of a path: a piece, or a character outside the vocabulary."""
-        piece = self.pieces.get(text[start:end])
-        if piece:
-            return [piece[0]]
+        if step in self.pieces:
+            return (self.pieces[step][0],)
         if len(self.byte_ids) == 256:
-            return [self.byte_ids[b] for b in text[start:end].encode()]
-        return [self.unknown_id]
+            return tuple(self.byte_ids[b] for b in step.encode())
+        return (self.unknown_id,)
+
+    def _gain(self, left: str, right: str) -> float:
+        return self.pieces.get(left + right, _NO_PIECE)[1]
+
+    def _merged(self, text: str) -> list[str]:
+        """The parts of a short text after all merges, the best-scored and then the leftmost first."""
+        parts = list(text)
+        gains = [self._gain(a, b) for a, b in zip(parts, parts[1:], strict=False)]
+        while gains and (best := max(gains)) > -inf:
+            at = gains.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            del gains[at]
+            if at:
+                gains[at - 1] = self._gain(parts[at - 1], parts[at])
+            if at < len(gains):
+                gains[at] = self._gain(parts[at], parts[at + 1])
+        return parts
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging leaves just these two pieces of the text that they make together."""
+        if len(self.apart) >= _PAIRS:
+            self.apart.clear()
+        answer = self.apart[left, right] = self._merged(left + right) == ([left, right] if left else [right])
+        return answer
 
     def search(self, text: str) -> Iterator[int]:
-        """Ids of ``text``, in which spaces are written as ``▁``, each as soon as it is certain.
+        """Ids of ``text``, in which spaces are written as ``▁``, each soon after it is certain.
 
         Of paths with equal scores into a boundary, the one with the longest last piece stays.
+        Where pieces are merged, all score zero and only one path leads into each boundary.
         """
-        get, longest, n = self.begun.get, self.longest, len(text)
-        best: dict[int, tuple[float, int]] = {0: (0.0, -1)}  # boundary: score, boundary before
-        committed = furthest = 0
-        patience = 4 * longest
+        pieces, pairs, merging, unknown = self.pieces, self.apart.get, self.merging, self.unknown_score
+        # The best path into each boundary from the last committed one on: its score and last step.
+        scores, steps = [0.0], [""]
+        committed = passed = 0
+        patience = 4 * self.longest
 
         def path(end: int) -> Iterator[int]:
-            """Ids from the last committed boundary to ``end``."""
-            steps = []
-            at = end
-            while at > committed:
-                before = best[at][1]
-                steps.append((before, at))
-                at = before
-            return chain.from_iterable(self._ids_of(text, a, b) for a, b in reversed(steps))
-
-        for start in range(n):
-            here = best.get(start)
-            if here is None:
-                continue
-            if furthest == start and start > committed:  # every path runs through this boundary
-                yield from path(start)
-                committed, best, here = start, {start: (0.0, -1)}, (0.0, -1)
-            elif start - committed > patience:
-                # The surviving paths end in boundaries not yet passed; follow them to where they meet.
-                alive = {b for b in best if b >= start}
-                while len(alive) > 1:
-                    last = max(alive)
-                    alive.discard(last)
-                    alive.add(best[last][1] if last > committed else committed)
-                meeting = alive.pop()
-                if meeting > committed:
-                    yield from path(meeting)
-                    base = best[meeting][0]
-                    committed = meeting
-                    best = {b: (s - base, p) for b, (s, p) in best.items() if b >= meeting}
-                    here = best[start]
-                    patience = 4 * longest
-                else:
-                    patience *= 2
-            score = here[0]
-            for end in range(start + 1, min(n, start + longest) + 1):
-                piece = get(text[start:end], False)
-                if piece:
-                    total = score + piece[1]
-                elif end == start + 1:
-                    total = score + self.unknown_score
-                elif piece is None:
-                    continue
-                else:
-                    break
-                known = best.get(end)
-                if known is None or total > known[0]:
-                    best[end] = (total, start)
-                    if end > furthest:
-                        furthest = end
-        yield from path(n)
-
-    def segment(self, text: str) -> list[int]:
-        """What ``search`` gives for a text that fits into its window, in which nothing is committed early."""
-        get, n, unknown = self.begun.get, len(text), self.unknown_score
-        scores, before, ids = [-inf] * (n + 1), [0] * (n + 1), [-1] * (n + 1)
-        scores[0] = 0.0
-        for start in range(n):
-            score, end = scores[start], start + 1
-            if score == -inf:
-                continue
-            piece = get(text[start:end], False)
-            if not piece and score + unknown > scores[end]:
-                scores[end], before[end], ids[end] = score + unknown, start, -1
-            while piece is not False:
-                if piece and score + piece[1] > scores[end]:
-                    scores[end], before[end], ids[end] = score + piece[1], start, piece[0]
-                if end == n:
-                    break
-                end += 1
-                piece = get(text[start:end], False)
-        out, end = [], n
-        while end:
-            start = before[end]
-            out += (ids[end],) if ids[end] >= 0 else self._ids_of(text, start, end)[::-1]
-            end = start
-        return out[::-1]
+            """Ids from the last committed boundary to ``end``, both counted from the former."""
+            taken = []
+            while end:
+                taken.append(steps[end])
+                end -= len(steps[end])
+            return chain.from_iterable(map(self._ids_of, reversed(taken)))
+
+        # The empty match at the end brings the search past characters that no piece holds.
+        for last, (piece, score) in chain(self.matches.iter(text), ((len(text) - 1, ("", 0.0)),)):
+            if last >= passed:
+                if last - committed > patience:
+                    # A next piece may start at any of the last boundaries; follow their paths to where they meet.
+                    alive = {i for i in range(max(0, len(steps) - self.longest), len(steps)) if scores[i] > -inf}
+                    while len(alive) > 1:
+                        latest = max(alive)
+                        alive.discard(latest)
+                        alive.add(latest - len(steps[latest]))
+                    meeting = alive.pop()
+                    if meeting:
+                        yield from path(meeting)
+                        scores, steps = [s - scores[meeting] for s in scores[meeting:]], steps[meeting:]
+                        committed, patience = committed + meeting, 4 * self.longest
+                    else:
+                        patience *= 2
+                for character in text[passed:last + 1]:  # reached by a step over an unknown one, or not yet
+                    scores.append(-inf if character in pieces else scores[-1] + unknown)
+                    steps.append(character)
+                passed = last + 1
+            end = passed - committed
+            start = end - len(piece)
+            if start >= 0 and scores[start] + score > scores[end]:
+                if merging:
+                    fits = pairs((steps[start], piece))
+                    if not (self._stay_apart(steps[start], piece) if fits is None else fits):
+                        continue
+                scores[end], steps[end] = scores[start] + score, piece
+        yield from path(len(steps) - 1)
 
     def _remember(self, stretch: str) -> bytes:
-        if len(stretch) > _SHORT:
-            return np.fromiter(self.search(stretch), np.int32).tobytes()
-        ids = array("i", self.segment(stretch)).tobytes()
-        if len(self.seen) >= _REMEMBERED:
-            self.seen.clear()
-        self.seen[stretch] = ids
+        ids = array("i", self.search(stretch)).tobytes()
+        if len(stretch) <= _SHORT:
+            if len(self.seen) >= _REMEMBERED:
+                self.seen.clear()
+            self.seen[stretch] = ids
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -172,10 +176,10 @@ class PieceCodec:
         if not text:
             return np.empty(0, np.int32)
         marked = self.prefix + text.replace(" ", SPACE)
-        if not self.separable:
+        if self.stretches is None:
             return np.fromiter(self.search(marked), np.int32)
         get, remember = self.seen.get, self._remember
-        return np.frombuffer(b"".join([get(s) or remember(s) for s in _STRETCH.findall(marked)]), np.int32)
+        return np.frombuffer(b"".join([get(s) or remember(s) for s in self.stretches.findall(marked)]), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; bytes that are no UTF-8 become replacement characters."""
