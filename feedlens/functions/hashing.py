@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _MASK_53 = (1 << 53) - 1
 
@@ -26,6 +27,14 @@ def _zero(name: str) -> Column:
     return F.when(c == F.lit(0.0), F.lit(0.0)).otherwise(c).alias(name)
 
 
+def row_digest(schema: T.StructType) -> Column:
+    """SHA-256 of the columns of ``schema``, as hex; NULLs are equal, arrays compare element by element."""
+    # Adding 0 makes -0.0 and 0.0 alike.
+    return F.sha2(F.to_json(F.struct(*[
+        F.transform(f.name, lambda x: x + F.lit(0.0)).alias(f.name) if isinstance(f.dataType, T.ArrayType)
+        else F.col(f.name) for f in schema])), 256)
+
+
 def uniform_hash(seed: int, *cols: Column | str) -> Column:
     """A value in [0, 1) fixed by ``seed`` and the given columns.
 

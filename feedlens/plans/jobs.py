@@ -35,6 +35,7 @@ from feedlens.operators.sessions import sessionize
 from feedlens.operators.similarity import near_duplicates
 from feedlens.plans import delivery as D
 from feedlens.plans import reports as R
+from feedlens.plans.erasure import MESSAGES, STREAMED, erase_underage
 from feedlens.plans.history import make_up_runs, read_history
 from feedlens.plans.views import register_views
 from feedlens.schemas import (
@@ -496,6 +497,15 @@ def category_classifier(spark: SparkSession, root: str) -> DataFrame:
     return learn_categories(posts, holdout=(F.col("ind") % 10 == 0))
 
 
+def erase_underage_records(spark: SparkSession, root: str) -> DataFrame:
+    """How many rows of each table and key are erased from copies of all tables, since an uploader is under 18."""
+    use_utc(spark)
+    run = run_folder(spark, "erasure")
+    tables = {LANDED_TABLES[entity]: read_landed(spark, root, entity) for entity in ENTITIES}
+    tables |= {STREAMED: read_stream_records(spark, root), MESSAGES: read_topic_messages(spark, root)}
+    return erase_underage(tables, f"{run}/tables", f"{run}/erased-keys")
+
+
 def near_duplicate_posts(spark: SparkSession, root: str, threshold: float = 0.7) -> DataFrame:
     """Pairs of post texts (title and description) similar but not equal."""
     return near_duplicates(_p(spark, root, "title", "description", "unique_id"),

@@ -26,7 +26,7 @@ from feedlens.schemas import (
 )
 from feedlens.session import run_folder, use_utc
 from feedlens.sources.tables import read_landed, table_path
-from feedlens.streaming import live, stateful, unified
+from feedlens.streaming import live, stateful, unified, versions
 from feedlens.streaming.alerts import ALERT_SCHEMA, incomplete_posts
 from feedlens.streaming.decode import decode_payload
 from feedlens.streaming.ingest import (
@@ -174,6 +174,18 @@ def batch_stream_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return parts[0].union(parts[1]).union(parts[2])
 
 
+def record_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """The period of validity of every version of each streamed record."""
+    run = _new_run(spark, "record-versions")
+    src = _source(root)
+    run_until_done([versions.start_version_log(read_record_stream(spark, src), entity, f"{run}/{entity}", TRIGGER)
+                    for entity in ENTITIES])
+    parts = [versions.write_periods(spark, entity, f"{run}/{entity}")
+             .select(F.lit(entity).alias("table_name"), "ind", "sequence_number", "valid_from", "valid_to")
+             for entity in ENTITIES]
+    return parts[0].union(parts[1]).union(parts[2])
+
+
 def _ingest_posts_geo(spark, root, run):
     src = _source(root)
     run_until_done(ingest_all(spark, src, f"{run}/tables", f"{run}/checkpoints",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedlens.functions.hashing import row_digest
 from feedlens.operators.cleaning import CLEANERS, record_columns
 from feedlens.plans.batch import CLEAN_SCHEMAS
 from feedlens.plans.history import report_rows
@@ -75,13 +76,8 @@ def unified_refresh(spark: SparkSession, landed: Mapping[str, DataFrame], rows:
 
 def rows_by_key(table: DataFrame, side: str) -> DataFrame:
     """(ind, digest, side) for each distinct row with a key."""
-    columns = []
-    for field in table.schema:
-        # Adding 0 makes -0.0 and 0.0 alike.
-        zero = field.dataType.typeName() == "array"
-        columns.append(F.transform(field.name, lambda x: x + F.lit(0.0)).alias(field.name) if zero else F.col(field.name))
     return (table.where(F.col("ind").isNotNull())
-            .select("ind", F.sha2(F.to_json(F.struct(*columns)), 256).alias("digest"), F.lit(side).alias("side")))
+            .select("ind", row_digest(table.schema).alias("digest"), F.lit(side).alias("side")))
 
 
 def reconcile(batch: DataFrame, streamed: DataFrame) -> DataFrame:
