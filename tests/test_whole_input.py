@@ -64,3 +64,13 @@ def test_busy_countries(spark):
     places = [(0, "Peru"), (1, "Peru"), (2, "Peru"), (3, "Mali"), (4, None), (9, "Mali")]
     spark.createDataFrame(places, "ind long, country string").createOrReplaceTempView("geo")
     assert [tuple(r) for r in spark.sql(BUSY_COUNTRIES).collect()] == [("Peru", 3, 1)]
+
+
+def test_near_duplicates_are_joined_without_broadcasts(spark):
+    """Texts in their thousands must not be gathered on one machine to be joined."""
+    text = "row {} of many posts about the same quiet river in the early morning light of may"
+    posts = spark.range(300).select(F.col("id").cast("string").alias("unique_id"), F.lit(None).cast("string").alias("description"),
+                                    F.format_string(text.format("%d"), "id").alias("title"))
+    pairs = near_duplicates(posts)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert pairs.where("similarity >= 0.7").count() > 299
