@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedlens.schemas import ENTITIES, RAW_KEY, RAW_SCHEMAS, STREAM_NAMES
+from feedlens.streaming.stateful import neighbours
 
 ALERT_SCHEMA = "ind long, first_arrival timestamp, has_post boolean, has_geo boolean, has_user boolean"
+_NEVER = 2**62
 
 
 def keyed_arrivals(rows: DataFrame) -> DataFrame:
@@ -39,29 +42,34 @@ def incomplete_posts(rows: DataFrame, wait_seconds: int = 3600) -> DataFrame:
 
     rows: a stream of stream rows. An alert is raised once any row has arrived after
     the wait. What comes later neither withdraws it nor raises another, so the state
-    keeps a few numbers for every key.
+    keeps a few numbers for every key. Neighbouring keys share a state, and are looked
+    at together.
     """
     wait = wait_seconds * 1_000_000
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = list(state.get[:3]) if state.exists else [None] * 3
-        if state.exists and state.get[3]:
-            return
+        # Columns: key, first arrival on each stream, and 1 until the wait is over. The least of each holds.
+        parts = [np.frombuffer(state.get[0], np.int64).reshape(-1, 5)] if state.exists else []
         for batch in batches:
-            for entity, arrived in batch.groupby("entity")["arrived"].min().items():
-                seen[entity] = int(arrived) if seen[entity] is None else min(seen[entity], int(arrived))
-        first = min(at for at in seen if at is not None)
+            part = np.full((len(batch), 5), _NEVER)
+            part[:, 0], part[:, 4] = batch["ind"], 1
+            part[np.arange(len(batch)), 1 + batch["entity"].to_numpy(np.int64)] = batch["arrived"]
+            parts.append(part)
+        every = np.concatenate(parts)
+        every = every[np.argsort(every[:, 0])]
+        posts = np.minimum.reduceat(every, np.flatnonzero(np.diff(every[:, 0], prepend=every[0, 0] - 1)))
+        clock, first = state.getCurrentWatermarkMs(), posts[:, 1:4].min(axis=1)
         deadline = (first + wait) // 1000
-        over = state.hasTimedOut or deadline < state.getCurrentWatermarkMs()
-        state.update((*seen, over))
-        if not over:
-            state.setTimeoutTimestamp(max(deadline, state.getCurrentWatermarkMs() + 1))
-            return
-        has = [at is not None and at <= first + wait for at in seen]
-        if not all(has):
-            yield pd.DataFrame({"ind": [key[0]], "first_arrival": pd.to_datetime([first], unit="us"),
-                                **{name: [there] for name, there in zip(("has_post", "has_geo", "has_user"), has, strict=True)}})
+        over = (posts[:, 4] == 1) & (deadline < clock)
+        posts[over, 4] = 0
+        state.update((posts.tobytes(),))
+        if posts[:, 4].any():
+            state.setTimeoutTimestamp(max(int(deadline[posts[:, 4] == 1].min()), clock + 1))
+        has = posts[:, 1:4] <= (first + wait)[:, None]
+        alert = over & ~has.all(axis=1)
+        if alert.any():
+            yield pd.DataFrame({"ind": posts[alert, 0], "first_arrival": pd.to_datetime(first[alert], unit="us"),
+                                **dict(zip(("has_post", "has_geo", "has_user"), has[alert].T, strict=True))})
 
-    return (keyed_arrivals(rows).groupBy("ind")
-            .applyInPandasWithState(step, ALERT_SCHEMA, "post long, geo long, user long, over boolean", "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+    return (keyed_arrivals(rows).where("ind IS NOT NULL").withColumn("neighbours", neighbours("ind")).groupBy("neighbours")
+            .applyInPandasWithState(step, ALERT_SCHEMA, "posts binary", "append", GroupStateTimeout.EventTimeTimeout))

@@ -12,7 +12,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from feedlens.functions import record_digest
@@ -20,6 +21,15 @@ from feedlens.functions import record_digest
 DIGEST = "_digest"
 
 
+def neighbours(key: Column | str) -> Column:
+    """The range of 1,024 keys that a key lies in.
+
+    State kept for a range costs one call for all its keys, and stays small however
+    long the stream runs, since keys don't come back as others.
+    """
+    return F.shiftright(key, 10)
+
+
 def _by_digest(df: DataFrame, record_cols: list[str], keep_cols: list[str]):
     return df.select(record_digest(*record_cols).alias(DIGEST), *keep_cols).groupBy(DIGEST)
 
