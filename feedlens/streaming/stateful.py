@@ -1,16 +1,17 @@
 """Custom per-record state for the post stream.
 
 Two rules depend on the arrival times of one record's copies, which built-in
-deduplication doesn't look at. Both key the state on the record digest (32
+deduplication doesn't look at. Both keep a time for each record digest (32
 bytes per distinct record) and run with ``applyInPandasWithState``: Spark
 shuffles the digest and the few columns asked for, keeps the state in the
-state store and checkpoints it.
+state store and checkpoints it. Records with neighbouring keys share a state.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,34 @@ def neighbours(key: Column | str) -> Column:
     return F.shiftright(key, 10)
 
 
+def _by_neighbours(df: DataFrame, record_cols: list[str], keep_cols: list[str]):
+    """Digests and ``keep_cols`` grouped by ranges of the records' key, their first column; without a key, by digest."""
+    home = F.coalesce(neighbours(record_cols[0]), F.xxhash64(DIGEST))
+    return (df.withColumn(DIGEST, record_digest(*record_cols)).select(home.alias("_neighbours"), DIGEST, *keep_cols)
+            .groupBy("_neighbours"))
+
+
+def _times(state: GroupState) -> dict[bytes, int]:
+    """The time kept for each digest."""
+    if not state.exists:
+        return {}
+    digests, times = state.get
+    return {bytes(digests[32 * i:32 * i + 32]): t for i, t in enumerate(np.frombuffer(times, np.int64).tolist())}
+
+
+def _keep_times(state: GroupState, times: dict[bytes, int]) -> None:
+    state.update((b"".join(times), np.array(list(times.values()), np.int64).tobytes()))
+
+
+def _rows_and_micros(batches: Iterator[pd.DataFrame], time_col: str, missing: int) -> tuple[pd.DataFrame, np.ndarray]:
+    rows = pd.concat(list(batches), ignore_index=True)
+    times = rows[time_col].to_numpy("datetime64[us]")
+    return rows, np.where(np.isnat(times), missing, times.astype(np.int64))
+
+
+_STATE = "digests binary, times binary"
+
+
 def _by_digest(df: DataFrame, record_cols: list[str], keep_cols: list[str]):
     return df.select(record_digest(*record_cols).alias(DIGEST), *keep_cols).groupBy(DIGEST)
 
@@ -59,23 +88,23 @@ def dedup_within_delay(decoded: DataFrame, record_cols: list[str], time_col: str
         if state.hasTimedOut:
             state.remove()
             return
-        last = state.get[0] if state.exists else None
-        rows = pd.concat([b[keep_cols] for b in batches], ignore_index=True) \
-            .sort_values([time_col, order_col], na_position="first")
-        keep = []
-        for t in rows[time_col]:
-            t_us = _micros(t) or 0
-            keep.append(last is None or t_us - last > delay_us)
-            if keep[-1]:
-                last = t_us
-        state.update((last,))
-        state.setTimeoutTimestamp(max((last + delay_us) // 1000, state.getCurrentWatermarkMs()) + 1)
-        if any(keep):
-            yield rows[keep]
-
-    return (_by_digest(decoded.withWatermark(time_col, f"{late_seconds} seconds"), record_cols, keep_cols)
-            .applyInPandasWithState(step, schema, "last_kept_us long", "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+        last = _times(state)
+        rows, times = _rows_and_micros(batches, time_col, 0)
+        order = np.lexsort((rows[order_col], times))
+        kept = []
+        for i, digest, at in zip(order.tolist(), rows[DIGEST].to_numpy()[order], times[order].tolist(), strict=True):
+            digest = bytes(digest)
+            if digest not in last or at - last[digest] > delay_us:
+                kept.append(i)
+                last[digest] = at
+        clock = state.getCurrentWatermarkMs()
+        _keep_times(state, {d: at for d, at in last.items() if (at + delay_us) // 1000 >= clock} or last)
+        state.setTimeoutTimestamp(max((max(last.values()) + delay_us) // 1000, clock) + 1)
+        if kept:
+            yield rows.loc[kept, keep_cols]
+
+    return (_by_neighbours(decoded.withWatermark(time_col, f"{late_seconds} seconds"), record_cols, keep_cols)
+            .applyInPandasWithState(step, schema, _STATE, "append", GroupStateTimeout.EventTimeTimeout))
 
 
 def first_arrivals(decoded: DataFrame, record_cols: list[str], time_col: str,
