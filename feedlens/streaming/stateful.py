@@ -57,14 +57,7 @@ def _rows_and_micros(batches: Iterator[pd.DataFrame], time_col: str, missing: in
 
 
 _STATE = "digests binary, times binary"
-
-
-def _by_digest(df: DataFrame, record_cols: list[str], keep_cols: list[str]):
-    return df.select(record_digest(*record_cols).alias(DIGEST), *keep_cols).groupBy(DIGEST)
-
-
-def _micros(time) -> int | None:
-    return None if pd.isna(time) else pd.Timestamp(time).value // 1000
+_NEVER = 2**62
 
 
 def dedup_within_delay(decoded: DataFrame, record_cols: list[str], time_col: str,
@@ -120,21 +113,23 @@ def first_arrivals(decoded: DataFrame, record_cols: list[str], time_col: str,
     schema = f"{decoded.select(*keep_cols)._jdf.schema().toDDL()}, change int"
 
     def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        first = None
-        for batch in batches:
-            both = batch[keep_cols] if first is None else pd.concat([first, batch[keep_cols]])
-            first = both.sort_values(time_col).head(1)
-        at = _micros(first[time_col].iloc[0])
-        if not state.exists:
-            state.update((at,))
-            yield first.assign(change=1)
-            return
-        old = state.get[0]
-        if at is not None and (old is None or at < old):
-            state.update((at,))
-            before = first.assign(**{time_col: pd.Series([old], first.index).astype("datetime64[us]")})
-            yield pd.concat([before.assign(change=-1), first.assign(change=1)])
-
-    return (_by_digest(decoded, record_cols, keep_cols)
-            .applyInPandasWithState(step, schema, "earliest_us long", "append",
-                                    GroupStateTimeout.NoTimeout))
+        earliest = _times(state)
+        rows, times = _rows_and_micros(batches, time_col, _NEVER)
+        found, changes = {}, []
+        for i, (digest, at) in enumerate(zip(rows[DIGEST], times.tolist(), strict=True)):
+            digest = bytes(digest)
+            if digest not in found or at < found[digest][0]:
+                found[digest] = at, i
+        for digest, (at, i) in found.items():
+            old = earliest.get(digest)
+            if old is None or at < old:
+                changes += [(i, at, 1)] if old is None else [(i, old, -1), (i, at, 1)]
+                earliest[digest] = at
+        if changes:
+            _keep_times(state, earliest)
+            at_row, at, change = map(np.array, zip(*changes, strict=True))
+            moved = pd.Series(np.where(at == _NEVER, np.datetime64("NaT"), at.astype("datetime64[us]")))
+            yield rows.loc[at_row, keep_cols].reset_index(drop=True).assign(**{time_col: moved, "change": change})
+
+    return (_by_neighbours(decoded, record_cols, keep_cols)
+            .applyInPandasWithState(step, schema, _STATE, "append", GroupStateTimeout.NoTimeout))

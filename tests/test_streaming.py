@@ -18,6 +18,7 @@ from feedlens.schemas import (
     STREAM_RECORD_SCHEMA,
 )
 from feedlens.streaming import live, stateful
+from feedlens.streaming.alerts import incomplete_posts
 from feedlens.streaming.decode import decode_payload
 from feedlens.streaming.ingest import read_record_stream, rows_of, run_until_done, start_ingest
 
@@ -240,3 +241,21 @@ def test_live_enriched_join_matches_batch_enrichment(spark):
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
     assert got.count() == 3
     assert spark.read.schema(CLEAN_USER_SCHEMA).parquet(f"{files.root}/users").count() == 3
+
+
+def test_neighbouring_keys_share_a_state(spark):
+    """One call for a range of keys, not for each key; what is kept of each stays apart."""
+    files = StreamFiles(spark)
+    for minute in (0, 30, 200):
+        files.add([("socialfeed-pin", post_payload(k), minute) for k in range(2048)])
+    decoded = _decoded(files)
+    cols, time = record_columns("posts"), "approximate_arrival_timestamp"
+    kept = stateful.dedup_within_delay(decoded, cols, time, "sequence_number", 3600, out_cols=("index",))
+    firsts = stateful.first_arrivals(decoded, cols, time, out_cols=("category",))
+    for frame, rows in ((kept, 2 * 2048), (firsts, 2048), (incomplete_posts(files.stream()), 2048)):
+        home = tempfile.mkdtemp(prefix="feedlens-neighbours-")
+        query = (frame.writeStream.format("parquet").option("path", f"{home}/out")
+                 .option("checkpointLocation", f"{home}/checkpoint").trigger(**NOW).start())
+        run_until_done([query])
+        assert spark.read.parquet(f"{home}/out").count() == rows
+        assert max(state["numRowsTotal"] for p in query.recentProgress for state in p["stateOperators"]) == 2
