@@ -35,6 +35,8 @@ from feedlens.llm.tables import join_groups, on_unique_ids, stored, with_likely_
 
 # Documents of a region that one task joins, their shingles, and bytes of text looked at together.
 _PART, _PART_SHINGLES, _TURN = 4_000, 3_000_000, 1 << 20
+# Shingles of the corpus for each bucket in which documents meet. A task holds a bucket several times over.
+_BUCKET = 1_000_000
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -183,7 +185,7 @@ def _groups(texts: DataFrame, words: int, percent: int, most: int) -> DataFrame:
                      .agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "equal-sets")
 
     total = described.agg(F.sum("n_shingles"), F.count("*")).first()
-    n_buckets = max(8, (total[0] or 0) // 4_000_000)
+    n_buckets = max(8, (total[0] or 0) // _BUCKET)
     common = _common_shingles(texts, words, total[1])
     shared_common = texts.sparkSession.sparkContext.broadcast(common)
 

@@ -302,3 +302,21 @@ def test_license_notices(spark, no_docs):
 def test_licenses_are_told_apart(spark, license, text):
     frame = spark.createDataFrame([(1, f"Some words. {text} More words.")], "doc_id long, text string")
     assert {r.license for r in scan_licenses(frame).collect()} == ({license} if license else set())
+
+
+def test_near_duplicates_meet_in_small_buckets(spark, monkeypatch):
+    from feedlens.llm import jaccard_join
+
+    unpacked = jaccard_join.unpacked
+
+    def few(column, kind):
+        values = unpacked(column, kind)
+        assert len(values) < 1_000
+        return values
+
+    monkeypatch.setattr(jaccard_join, "_BUCKET", 1_000, raising=False)
+    monkeypatch.setattr(jaccard_join, "unpacked", few)
+    texts = [" ".join(f"w{i % 300}x{j}" for j in range(60 + i // 300)) for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = {r.doc_id: r.component_id for r in jaccard_join.near_duplicate_groups(docs).collect()}
+    assert groups == {i: i % 300 for i in range(600)}
