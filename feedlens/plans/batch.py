@@ -23,8 +23,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from feedlens.operators.cleaning import CLEANERS, distinct_records, clean_post_columns
-from feedlens.operators.cleaning import clean_geo_columns, clean_user_columns
+from feedlens.operators.cleaning import CLEANERS
 from feedlens.plans import reports as R
 from feedlens.schemas import (
     CLEAN_GEO_SCHEMA,
@@ -103,7 +102,7 @@ def write_reports(spark: SparkSession, out: str, buckets: int | None = None,
     joined = {"posts_geo": R.posts_geo_rows(posts, geo),
               "posts_users": R.posts_users_rows(posts, users)}
     for name, df in joined.items():
-        df.write.mode("overwrite").parquet(f"{out}/joined/{name}")
+        df.write.mode("overwrite").parquet(f"{out}/joined/{name}", compression="zstd")
     pg = spark.read.parquet(f"{out}/joined/posts_geo")
     pu = spark.read.parquet(f"{out}/joined/posts_users")
     paths = {}
@@ -136,9 +135,6 @@ def batch_refresh(spark: SparkSession, landing: str, out: str, buckets: int | No
     return _summary(spark, paths)
 
 
-_COLUMN_CLEANERS = {POSTS: clean_post_columns, GEO: clean_geo_columns, USERS: clean_user_columns}
-
-
 def incremental_refresh(spark: SparkSession, landing: str, out: str, checkpoints: str,
                         table_names: dict[str, str] | None = None) -> DataFrame:
     """Merge newly landed distinct records into the cleaned tables, then refresh reports.
@@ -156,8 +152,8 @@ def incremental_refresh(spark: SparkSession, landing: str, out: str, checkpoints
         if not path_exists(spark, folder):
             continue
         stream = spark.readStream.schema(schema).options(**KEEP_LATE_FILES).json(folder)
-        merged = _COLUMN_CLEANERS[entity](distinct_records(stream.drop(PARTITION_COLUMN), entity))
-        queries.append(merged.writeStream.format("parquet").outputMode("append")
+        merged = CLEANERS[entity](stream.drop(PARTITION_COLUMN))
+        queries.append(merged.writeStream.format("parquet").outputMode("append").option("compression", "zstd")
                        .option("path", f"{out}/{CLEAN_TABLES[entity]}")
                        .option("checkpointLocation", f"{checkpoints}/{entity}")
                        .trigger(availableNow=True).start())

@@ -122,3 +122,16 @@ def test_landed_messages_read_back_through_the_refresh(spark, sf0001):
         .select(F.from_json("record", RAW_POST_SCHEMA).alias("r")).select("r.*")
     assert _rows(spark.read.parquet(f"{run}/out/clean_posts")) == _rows(clean_posts(posts))
     assert spark.read.parquet(f"{run}/out/clean_posts").count() > 0
+
+
+def test_streams_are_cleaned_before_their_shuffle(spark, sf0001, tmp_path):
+    (spark.read.parquet(f"{sf0001}/post_records.parquet").drop("topic_partition")
+     .write.parquet(str(tmp_path / "in")))
+    raw = spark.read.parquet(str(tmp_path / "in"))
+    query = (clean_posts(spark.readStream.schema(raw.schema).parquet(str(tmp_path / "in"))).writeStream.format("parquet")
+             .option("path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "checkpoint"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    after, before = query._jsq.explainInternal(False).split("Exchange", 1)
+    assert " AS ind#" in before and " AS ind#" not in after
+    assert _rows(spark.read.parquet(str(tmp_path / "out"))) == _rows(clean_posts(raw))
