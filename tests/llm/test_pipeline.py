@@ -14,6 +14,15 @@ def prose(rng, n):
     return " ".join(f"{rng.choice(['river', 'stone', 'cloud', 'amber'])}{rng.randrange(3000)}" for _ in range(n))
 
 
+@pytest.fixture(scope="module", autouse=True)
+def batches_of_other_tests(spark):
+    """The first stage sets the size of batches for the whole session."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    yield
+    spark.conf.set(name, before)
+
+
 @pytest.fixture(scope="module")
 def root(spark, tmp_path_factory):
     rng = random.Random(6)
