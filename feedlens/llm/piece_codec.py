@@ -37,7 +37,7 @@ _NORMAL, _UNKNOWN, _USER_DEFINED, _UNUSED, _BYTE = 1, 2, 4, 5, 6
 _LETTER = "A-Za-zÀ-ɏ"
 _STRETCHES = [re.compile(rf"{SPACE}*(?:[{_LETTER}]+|[^{_LETTER}{SPACE}]+)|{SPACE}+"),
               re.compile(rf"{SPACE}*[^{SPACE}]+|{SPACE}+")]
-# Stretches and pairs of pieces that a task remembers, and the longest stretch worth remembering.
+# Stretches and pairs of pieces that a task gathers before it starts anew, and the longest stretch worth remembering.
 _REMEMBERED, _PAIRS, _SHORT = 250_000, 500_000, 48
 
 
@@ -60,16 +60,19 @@ class PieceCodec:
         self.prefix = SPACE if proto.normalizer_spec.add_dummy_prefix else ""
         self.pieces = {p.piece: (i, p.score) for i, p in enumerate(proto.pieces)
                        if p.type in (_NORMAL, _USER_DEFINED)}
+        # Which pieces and characters each piece may follow where merging, as far as known.
+        self.apart: dict[str, dict[str, bool]] = {piece: {} for piece in self.pieces}
+        self.pairs = 0
         # Finds the pieces that end at each place of a text, the longest first.
         self.matches = ahocorasick.Automaton()
         for piece, (_, score) in self.pieces.items():
-            self.matches.add_word(piece, (piece, 0.0 if self.merging else score))
+            self.matches.add_word(piece, (piece, len(piece), self.apart[piece] if self.merging else score))
         self.matches.make_automaton()
         self.longest = max(map(len, self.pieces), default=1)
         # The finest cut that no piece crosses, if any.
         self.stretches = next((cut for cut in _STRETCHES if all(map(cut.fullmatch, self.pieces))), None)
         self.unknown_id = next((i for i, p in enumerate(proto.pieces) if p.type == _UNKNOWN), 0)
-        self.unknown_score = 0.0 if self.merging else min((s for _, s in self.pieces.values()), default=0.0) - 10
+        self.unknown_score = min((s for _, s in self.pieces.values()), default=0.0) - 10
         self.byte_ids = {int(p.piece[1:-1], 16): i for i, p in enumerate(proto.pieces) if p.type == _BYTE}
         self.surface = [b"" for _ in proto.pieces]
         for piece, (i, _) in self.pieces.items():
@@ -77,15 +80,14 @@ class PieceCodec:
         for value, i in self.byte_ids.items():
             self.surface[i] = bytes([value])
         self.surface[self.unknown_id] = " ⁇ ".encode()
+        self.step_ids = {piece: (i,) for piece, (i, _) in self.pieces.items()}
         self.seen: dict[str, bytes] = {}
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.seen_before: dict[str, bytes] = {}
 
-    def _ids_of(self, step: str) -> tuple[int, ...]:
-        """The ids of one step of a path: a piece, or a character outside the vocabulary."""
-        if step in self.pieces:
-            return (self.pieces[step][0],)
+    def _spelled(self, character: str) -> tuple[int, ...]:
+        """The ids of a character outside the vocabulary."""
         if len(self.byte_ids) == 256:
-            return tuple(self.byte_ids[b] for b in step.encode())
+            return tuple(self.byte_ids[b] for b in character.encode())
         return (self.unknown_id,)
 
     def _gain(self, left: str, right: str) -> float:
@@ -107,44 +109,86 @@ class PieceCodec:
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether merging leaves just these two pieces of the text that they make together."""
-        if len(self.apart) >= _PAIRS:
-            self.apart.clear()
-        answer = self.apart[left, right] = self._merged(left + right) == ([left, right] if left else [right])
+        if self.pairs >= _PAIRS:
+            for known in self.apart.values():
+                known.clear()
+            self.pairs = 0
+        self.pairs += 1
+        answer = self.apart[right][left] = self._merged(left + right) == ([left, right] if left else [right])
         return answer
 
+    def _path(self, steps: list[str], end: int) -> list[int]:
+        """Ids from the last committed boundary to ``end``, counted from there."""
+        taken = []
+        while end:
+            step = steps[end]
+            taken.append(step)
+            end -= len(step)
+        ids_of, spelled = self.step_ids.get, self._spelled
+        return [i for step in reversed(taken) for i in ids_of(step) or spelled(step)]
+
+    def _meeting(self, steps: list[str], scores: list[float] | None = None) -> int:
+        """The boundary where the paths meet that a next piece may go on from, at any of the last boundaries."""
+        alive = {i for i in range(max(0, len(steps) - self.longest), len(steps)) if not scores or scores[i] > -inf}
+        while len(alive) > 1:
+            latest = max(alive)
+            alive.discard(latest)
+            alive.add(latest - len(steps[latest]))
+        return alive.pop()
+
     def search(self, text: str) -> Iterator[int]:
-        """Ids of ``text``, in which spaces are written as ``▁``, each soon after it is certain.
+        """Ids of ``text``, in which spaces are written as ``▁``, each soon after it is certain."""
+        return self._merging_search(text) if self.merging else self._scoring_search(text)
+
+    def _merging_search(self, text: str) -> Iterator[int]:
+        """The search where pieces are merged: a single path leads into each boundary.
+
+        Once its last piece is found, the shorter ones that end there are passed over.
+        """
+        # The last step into each boundary from the last committed one on.
+        steps = [""]
+        committed = settled = 0
+        check_at = patience = 4 * self.longest
+        for last, (piece, size, known) in self.matches.iter(text):
+            if last < settled:
+                continue
+            if last > settled:  # past characters that end no piece
+                steps.extend(text[settled:last])
+                settled = last
+            if last > check_at:
+                meeting = self._meeting(steps)
+                if meeting:
+                    yield from self._path(steps, meeting)
+                    steps = steps[meeting:]
+                    committed, patience = committed + meeting, 4 * self.longest
+                else:
+                    patience *= 2
+                check_at = last + patience
+            left = steps[last + 1 - size - committed]
+            fits = known.get(left)
+            if self._stay_apart(left, piece) if fits is None else fits:
+                steps.append(piece)
+                settled = last + 1
+        steps.extend(text[settled:])
+        yield from self._path(steps, len(steps) - 1)
+
+    def _scoring_search(self, text: str) -> Iterator[int]:
+        """The search where pieces have scores.
 
         Of paths with equal scores into a boundary, the one with the longest last piece stays.
-        Where pieces are merged, all score zero and only one path leads into each boundary.
         """
-        pieces, pairs, merging, unknown = self.pieces, self.apart.get, self.merging, self.unknown_score
+        pieces, unknown = self.pieces, self.unknown_score
         # The best path into each boundary from the last committed one on: its score and last step.
         scores, steps = [0.0], [""]
         committed = passed = 0
         patience = 4 * self.longest
-
-        def path(end: int) -> Iterator[int]:
-            """Ids from the last committed boundary to ``end``, both counted from the former."""
-            taken = []
-            while end:
-                taken.append(steps[end])
-                end -= len(steps[end])
-            return chain.from_iterable(map(self._ids_of, reversed(taken)))
-
         # The empty match at the end brings the search past characters that no piece holds.
-        for last, (piece, score) in chain(self.matches.iter(text), ((len(text) - 1, ("", 0.0)),)):
+        for last, (piece, size, score) in chain(self.matches.iter(text), ((len(text) - 1, ("", 0, 0.0)),)):
             if last >= passed:
                 if last - committed > patience:
-                    # A next piece may start at any of the last boundaries; follow their paths to where they meet.
-                    alive = {i for i in range(max(0, len(steps) - self.longest), len(steps)) if scores[i] > -inf}
-                    while len(alive) > 1:
-                        latest = max(alive)
-                        alive.discard(latest)
-                        alive.add(latest - len(steps[latest]))
-                    meeting = alive.pop()
+                    meeting = self._meeting(steps, scores)
                     if meeting:
-                        yield from path(meeting)
+                        yield from self._path(steps, meeting)
                         scores, steps = [s - scores[meeting] for s in scores[meeting:]], steps[meeting:]
                         committed, patience = committed + meeting, 4 * self.longest
                     else:
@@ -154,19 +198,17 @@ class PieceCodec:
                     steps.append(character)
                 passed = last + 1
             end = passed - committed
-            start = end - len(piece)
+            start = end - size
             if start >= 0 and scores[start] + score > scores[end]:
-                if merging:
-                    fits = pairs((steps[start], piece))
-                    if not (self._stay_apart(steps[start], piece) if fits is None else fits):
-                        continue
                 scores[end], steps[end] = scores[start] + score, piece
-        yield from path(len(steps) - 1)
+        yield from self._path(steps, len(steps) - 1)
 
     def _remember(self, stretch: str) -> bytes:
-        ids = array("i", self.search(stretch)).tobytes()
+        ids = self.seen_before.get(stretch) or array("i", self.search(stretch)).tobytes()
         if len(stretch) <= _SHORT:
             if len(self.seen) >= _REMEMBERED:
+                # Those that come again are taken over, so frequent ones stay known; the rest is forgotten next time.
+                self.seen_before = self.seen.copy()
                 self.seen.clear()
             self.seen[stretch] = ids
         return ids

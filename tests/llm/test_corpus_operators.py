@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 from feedlens.operators.components import connected_components
+from feedlens.llm import piece_codec
 from feedlens.llm.hamming_search import nearest_codes
 from feedlens.llm.html_text import extract_text, main_text
 from feedlens.llm.jaccard_join import block_meetings, near_duplicate_groups
@@ -175,6 +177,27 @@ def test_pieces_round_trip_and_match_the_library(docs, rows, no_docs):
         assert list(codec.search("▁" + text.replace(" ", "▁"))) == library.encode(text)
 
 
+def test_words_that_keep_coming_are_searched_once(monkeypatch):
+    monkeypatch.setattr(piece_codec, "_REMEMBERED", 20)
+    with open(tokenizer("piece_bpe_32k.model"), "rb") as f:
+        codec = PieceCodec(f.read())
+    searched, search = [], codec.search
+    monkeypatch.setattr(codec, "search", lambda stretch: searched.append(stretch) or search(stretch))
+    for first, second in product("abcdefghij", repeat=2):
+        codec.encode(f"mountain {first}x{second}")
+    assert len(searched) == 101 and len(codec.seen) <= 20
+
+
+def test_merged_pieces_may_hold_characters_without_a_piece():
+    with open(tokenizer("piece_bpe_32k.model"), "rb") as f:
+        proto = sentencepiece_model_pb2.ModelProto.FromString(f.read())
+    next(p for p in proto.pieces if p.piece == "k").piece = "☃☃"
+    library = SentencePieceProcessor(model_proto=proto.SerializeToString())
+    codec = PieceCodec(proto.SerializeToString())
+    for text in ("thick books kept back", "k kk kkk", "look, a kayak ☃☃"):
+        assert codec.encode(text).tolist() == library.encode(text)
+
+
 def test_scored_pieces_reach_the_highest_sum():
     with open(tokenizer("piece_bpe_32k.model"), "rb") as f:
         proto = sentencepiece_model_pb2.ModelProto.FromString(f.read())
