@@ -62,3 +62,10 @@ def test_whole_run_and_empty_tables(spark, root, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, root, name).where("false").write.parquet(str(tmp_path / f"{name}.parquet"))
     assert run(spark, str(tmp_path)).count() == 0
+
+
+def test_a_run_leaves_the_size_of_batches_as_it_was(spark, root):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(name, "7000")
+    run(spark, root)
+    assert spark.conf.get(name) == "7000"
