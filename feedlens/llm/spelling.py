@@ -27,6 +27,7 @@ from feedlens.llm.tables import stored
 LETTERS = re.compile(rb"[a-z\xc0-\xff]+")
 _BASE = 0x9E3779B97F4A7C15
 _TURN = 1 << 20  # hashes made together
+_LETTERS = 1 << 24  # letters of all words in a frame
 
 
 def latin_bytes(text: str) -> bytes:
@@ -81,6 +82,29 @@ def reduced_hashes(codes: np.ndarray, symbols: int) -> tuple[np.ndarray, np.ndar
     return own, around
 
 
+def hashed_words(frames: Iterator[pd.DataFrame], symbols: int, neighbours: bool) -> Iterator[pd.DataFrame]:
+    """(reduced, word, n): hashes of each reduced word, or with ``neighbours`` of its whole neighbourhood.
+
+    A neighbourhood grows with its word and repeats it in each row, so frames are cut by their letters.
+    """
+    for frame in frames:
+        lengths = frame["word"].str.len().to_numpy()
+        for length in np.unique(lengths):
+            alike = frame[lengths == length]
+            turn = max(1, _TURN // int((length + 1) * (2 * symbols + 1)))
+            size = max(1, _LETTERS // int(length))
+            for begin in range(0, len(alike), turn):
+                some = alike.iloc[begin:begin + turn]
+                codes = np.frombuffer("".join(some["word"]).encode("utf-32-le", "surrogatepass"), np.uint32)
+                own, around = reduced_hashes(codes.reshape(len(some), length), symbols)
+                row, at = np.nonzero(around) if neighbours else (np.arange(len(some)), None)
+                reduced = (around[row, at] if neighbours else own).view(np.int64)
+                word, n = some["word"].to_numpy(), some["n"].to_numpy()
+                for first in range(0, len(row), size):
+                    rows = row[first:first + size]
+                    yield pd.DataFrame({"reduced": reduced[first:first + size], "word": word[rows], "n": n[rows]})
+
+
 def near_words(words: DataFrame, symbols: int = 8) -> DataFrame:
     """(word, n, near, near_n) for every two words that one edit leads between, in both directions.
 
@@ -88,24 +112,10 @@ def near_words(words: DataFrame, symbols: int = 8) -> DataFrame:
     symbols: letters are hashed to so many; fewer make smaller neighbourhoods and more pairs to verify.
     """
 
-    def hashes(frames: Iterator[pd.DataFrame], neighbours: bool) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            lengths = frame["word"].str.len().to_numpy()
-            for length in np.unique(lengths):
-                alike = frame[lengths == length]
-                turn = max(1, _TURN // int((length + 1) * (2 * symbols + 1)))
-                for begin in range(0, len(alike), turn):
-                    some = alike.iloc[begin:begin + turn]
-                    codes = np.frombuffer("".join(some["word"]).encode("utf-32-le", "surrogatepass"), np.uint32)
-                    own, around = reduced_hashes(codes.reshape(len(some), length), symbols)
-                    row, at = np.nonzero(around) if neighbours else (np.arange(len(some)), None)
-                    yield pd.DataFrame({"reduced": (around[row, at] if neighbours else own).view(np.int64),
-                                        "word": some["word"].to_numpy()[row], "n": some["n"].to_numpy()[row]})
-
     schema = "reduced long, word string, n long"
     words = words.select("word", F.col("n").cast("long")).where("word != ''")
-    around = words.mapInPandas(lambda frames: hashes(frames, True), schema)
-    own = words.mapInPandas(lambda frames: hashes(frames, False), schema).toDF("reduced", "near", "near_n")
+    around = words.mapInPandas(lambda frames: hashed_words(frames, symbols, True), schema)
+    own = words.mapInPandas(lambda frames: hashed_words(frames, symbols, False), schema).toDF("reduced", "near", "near_n")
     # Words of one edit differ by at most one in length; levenshtein gives -1 above its limit.
     return (around.join(own, "reduced")
             .where((F.abs(F.length("word") - F.length("near")) <= 1) & (F.levenshtein("word", "near", 1) == 1))

@@ -5,8 +5,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 
-from feedlens.llm.spelling import count_words, near_words, reduced_hashes, spelling_forms
+from feedlens.llm.spelling import count_words, hashed_words, near_words, reduced_hashes, spelling_forms
 
 
 def one_edit(a, b):
@@ -84,3 +85,12 @@ def test_neighbourhood_holds_each_hash_once():
     _, around = reduced_hashes(codes, 8)
     for row in around:
         assert len(set(row[row > 0])) == (row > 0).sum()
+
+
+def test_neighbourhoods_of_long_words_come_in_small_frames():
+    words = pd.DataFrame({"word": ["ab" * 4_000, "river"], "n": [5, 9]})
+    frames = list(hashed_words(iter([words]), 8, True))
+    assert max(frame["word"].str.len().sum() for frame in frames) < 20_000_000
+    _, around = reduced_hashes(np.frombuffer(("ab" * 4_000).encode("utf-32-le"), np.uint32).reshape(1, -1), 8)
+    got = pd.concat(frames).query("n == 5")["reduced"]
+    assert sorted(got) == sorted(around[around > 0].view(np.int64))
