@@ -135,3 +135,13 @@ def test_streams_are_cleaned_before_their_shuffle(spark, sf0001, tmp_path):
     after, before = query._jsq.explainInternal(False).split("Exchange", 1)
     assert " AS ind#" in before and " AS ind#" not in after
     assert _rows(spark.read.parquet(str(tmp_path / "out"))) == _rows(clean_posts(raw))
+
+
+def test_streams_digest_each_record_once(spark, sf0001, tmp_path):
+    raw = spark.read.parquet(f"{sf0001}/geo_records.parquet").drop("topic_partition")
+    raw.write.parquet(str(tmp_path / "in"))
+    query = (clean_geo(spark.readStream.schema(raw.schema).parquet(str(tmp_path / "in"))).writeStream.format("parquet")
+             .option("path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "checkpoint"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert query._jsq.explainInternal(False).count("sha2(") == 1
