stream_quarantine_malformed: each payload is parsed once for its checks

Symptom: Quarantining 28,000 stream rows took 18.6 CPU seconds, nearly all of it in the checks of payloads.
Evidence: Spark copied the JSON type columns into the filter on the reason, and with them the parsing of the payload. The plan of the quarantine held 94 calls of the parser, that of each ingest without invalid rows 30.
Fix: The types of a payload's fields come from a generator, one row for each row. Filters stay above it, so the payload is parsed once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1533 -> 779 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 50 -> 30 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6480 -> 2102 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 4.77 -> 4.77 GB, longest task 114 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1400 -> 730 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.80 GB, longest task 44 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -43,16 +43,17 @@ def with_json_types(df: DataFrame, text: Column, entities) -> DataFrame:
     """Add the JSON value type of the payload and of each record field.
 
     The payload is parsed once (as VARIANT); each field's type is then a
-    cheap lookup, so the checks stay small enough for code generation.
+    cheap lookup, so the checks stay small enough for code generation. The
+    types come from a generator, one row for each row: Spark would copy plain
+    columns into every filter on them, and parse the payload again for each copy.
     """
     fields = sorted({f.name for e in entities for f in RAW_SCHEMAS[e].fields})
-    parsed = df.withColumn("_payload", F.try_parse_json(text))
     v = F.col("_payload")
-    return parsed.withColumns({
-        "_json_type_top": F.schema_of_variant(v),
-        **{_type_col(f): F.schema_of_variant(F.variant_get(v, f"$.{f}", "variant"))
-           for f in fields},
-    }).drop("_payload")
+    types = F.struct(F.schema_of_variant(v).alias("_json_type_top"),
+                     *[F.schema_of_variant(F.variant_get(v, f"$.{f}", "variant")).alias(_type_col(f))
+                       for f in fields])
+    return (df.withColumn("_payload", F.try_parse_json(text))
+            .select("*", F.inline(F.array(types))).drop("_payload"))
 
 
 def drop_json_types(df: DataFrame) -> DataFrame:

@@ -52,6 +52,16 @@ def test_payload_reasons(spark):
     assert (geo.total_rows, geo.valid, geo.malformed, geo.bad_key, geo.bad_field) == (7, 1, 2, 3, 1)
 
 
+def test_payloads_are_parsed_once_for_their_reasons(spark):
+    # Made-up payloads: one valid, one truncated; and rows without a payload or a stream.
+    rows = _rows(spark, [("socialfeed-geo", b'{"ind": 1}'), ("socialfeed-geo", b'{"ind": 2, "coun')]).union(
+        spark.createDataFrame([(2, "socialfeed-geo", None), (3, None, bytearray(b'{"ind": 3}'))], STREAM_ROW))
+    for wanted, numbers in ((F.col("reason").isNotNull(), [1, 2]), (F.col("reason").isNull(), [0, 3])):
+        found = classify_stream_rows(rows.localCheckpoint()).where(wanted)
+        assert found._jdf.queryExecution().executedPlan().toString().count("parseJson(") == 1
+        assert sorted(r.sequence_number for r in found.collect()) == numbers
+
+
 def test_decoding_is_permissive(spark):
     # Made-up payloads: one with a mistyped field, one not JSON at all.
     rows = _rows(spark, [("socialfeed-geo", b'{"ind": 5, "latitude": "north", "country": "X"}'),
