@@ -96,20 +96,24 @@ def write_reports(spark: SparkSession, out: str, buckets: int | None = None,
     tables are written under ``<out>/joined/`` and every report reads them,
     so the big joins run twice per refresh instead of eight times. When the
     cleaned tables are bucketed by ``ind`` (same bucket count), those two
-    joins need no shuffle at all.
+    joins need no shuffle at all. The top poster's country is found among the
+    top posters of all countries, without reading the joined rows again.
     """
     posts, geo, users = (_read_clean(spark, out, e, buckets, prefix) for e in ENTITIES)
-    joined = {"posts_geo": R.posts_geo_rows(posts, geo),
-              "posts_users": R.posts_users_rows(posts, users)}
-    for name, df in joined.items():
-        df.write.mode("overwrite").parquet(f"{out}/joined/{name}", compression="zstd")
-    pg = spark.read.parquet(f"{out}/joined/posts_geo")
-    pu = spark.read.parquet(f"{out}/joined/posts_users")
-    paths = {}
+
+    def written(name: str, df: DataFrame, **options) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{out}/{name}", **options)
+        return spark.read.schema(df.schema).parquet(f"{out}/{name}")
+
+    pg = written("joined/posts_geo", R.posts_geo_rows(posts, geo), compression="zstd")
+    pu = written("joined/posts_users", R.posts_users_rows(posts, users), compression="zstd")
+    paths, reports = {}, {}
     for name, build in REPORTS.items():
-        path = f"{out}/{name}"
-        build(pg, pu, users).write.mode("overwrite").parquet(path)
-        paths[name] = path
+        posters = pg
+        if name == "country_of_top_poster":
+            posters = reports["top_poster_by_country"].withColumnRenamed("max_follower_count", "follower_count")
+        reports[name] = written(name, build(posters, pu, users))
+        paths[name] = f"{out}/{name}"
     return paths
 
 
@@ -143,7 +147,7 @@ def incremental_refresh(spark: SparkSession, landing: str, out: str, checkpoints
     """
     use_utc(spark)
     names = table_names or {POSTS: "posts", GEO: "geo", USERS: "users"}
-    before = {e: _count(spark, f"{out}/{CLEAN_TABLES[e]}") for e in ENTITIES}
+    before = {e: _count(spark, out, e) for e in ENTITIES}
     queries = []
     for entity in ENTITIES:
         folder = topic_path(landing, TOPIC_NAMES[entity])
@@ -168,14 +172,14 @@ def incremental_refresh(spark: SparkSession, landing: str, out: str, checkpoints
     write_reports(spark, out)
     rows = []
     for entity in ENTITIES:
-        after = _count(spark, f"{out}/{CLEAN_TABLES[entity]}")
+        after = _count(spark, out, entity)
         rows.append((names[entity], after, after - before[entity]))
     return spark.createDataFrame(
         rows, "table_name string, row_count long, rows_added_last_round long")
 
 
-def _count(spark: SparkSession, path: str) -> int:
-    return spark.read.parquet(path).count() if path_exists(spark, path) else 0
+def _count(spark: SparkSession, out: str, entity: str) -> int:
+    return _read_clean(spark, out, entity).count() if path_exists(spark, f"{out}/{CLEAN_TABLES[entity]}") else 0
 
 
 def main(argv: list[str] | None = None) -> None:

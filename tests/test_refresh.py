@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.operators.cleaning import clean_geo, clean_posts, clean_users
+from feedlens.plans import reports as R
 from feedlens.plans.batch import CLEAN_TABLES, REPORTS, batch_refresh, incremental_refresh
 from feedlens.schemas import LANDED_TABLES, RAW_SCHEMAS, TOPIC_NAMES
 from feedlens.sources.topics import topic_path
@@ -137,6 +138,37 @@ def test_streams_are_cleaned_before_their_shuffle(spark, sf0001, tmp_path):
     assert _rows(spark.read.parquet(str(tmp_path / "out"))) == _rows(clean_posts(raw))
 
 
+def test_refresh_reports_equal_those_of_the_joined_rows(spark, tmp_path, monkeypatch):
+    """Also with odd ages, dates and counts, NULLs and repeated keys, and countries that tie."""
+    posts = [(1, "art", "10"), (1, "art", "25k"), (2, None, "7"), (3, "diy", None), (4, "art", "9"), (5, None, None),
+             (None, "art", "8"), (6, "diy", "25k"), (7, "art", "11"), (8, "diy", "12")]
+    geo = [(1, "2018-01-01 00:00:00", "A"), (1, "2022-12-31 23:59:59", "B"), (2, "2019-05-06 07:08:09", None),
+           (3, "2017-12-31 23:59:59", "A"), (4, None, "A"), (5, "2020-01-01 00:00:00", "C"), (6, "soon", "B"),
+           (7, "0001-01-01 00:00:00", ""), (8, "2018-06-01 00:00:00", "A")]
+    users = [(1, 17, "2015-01-01 00:00:00"), (1, 18, "2015-12-31 23:59:59"), (2, 24, "2015-03-01 00:00:00"),
+             (3, 25, "2020-12-31 23:59:59"), (4, None, "2016-01-01 00:00:00"), (5, 51, None), (6, 50, "2021-01-01 00:00:00"),
+             (7, 20, "2015-07-01 00:00:00"), (8, 22, "2015-07-01 00:00:00")]
+    rows = {
+        "posts": [(k, f"u{i}", "t", "d", f"p{i % 3}", n, "a", "image", None, 1, "x", c) for i, (k, c, n) in enumerate(posts)],
+        "geo": [(k, t, 1.0, 2.0, c) for k, t, c in geo],
+        "users": [(k, "Ann", "Lee", a, t) for k, a, t in users],
+    }
+    for entity, values in rows.items():
+        (spark.createDataFrame(values, RAW_SCHEMAS[entity]).withColumn("partition", F.lit(0)).write.partitionBy("partition")
+         .json(topic_path(str(tmp_path / "landing"), TOPIC_NAMES[entity])))
+    find, read = REPORTS["country_of_top_poster"], []
+    with monkeypatch.context() as patch:
+        patch.setitem(REPORTS, "country_of_top_poster", lambda pg, pu, u: read.extend(pg.inputFiles()) or find(pg, pu, u))
+        batch_refresh(spark, str(tmp_path / "landing"), str(tmp_path / "out"))
+    clean = [spark.read.parquet(str(tmp_path / "out" / t)) for t in CLEAN_TABLES.values()]
+    pg, pu = R.posts_geo_rows(clean[0], clean[1]), R.posts_users_rows(clean[0], clean[2])
+    for name, build in REPORTS.items():
+        single = build(pg, pu, clean[2])
+        assert single.count() > 0
+        assert _rows(spark.read.parquet(str(tmp_path / "out" / name))) == _rows(single), name
+    assert read and all("top_poster_by_country" in path for path in read)
+
+
 def test_streams_digest_each_record_once(spark, sf0001, tmp_path):
     raw = spark.read.parquet(f"{sf0001}/geo_records.parquet").drop("topic_partition")
     raw.write.parquet(str(tmp_path / "in"))
